@@ -14,7 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkweave.operators import approx, degrees, quality, resolve
+from pyspark.sql import functions as F
+
+from linkweave import session
+from linkweave.operators import approx, degrees, keyed, quality, resolve
+from linkweave.plans import link_graph as graph_job
+from linkweave.sources import dumps, kv, sinks
 from linkweave.sources import tables as T
 
 
@@ -164,3 +169,160 @@ def approx_in_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_linked(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_linked(T.pagelinks(spark, folder))
+
+
+# Dump files.
+
+
+def _first_dump_file(spark: SparkSession, folder: str) -> tuple[str, str, str]:
+    """Wiki, date and table of the dump file whose name sorts first."""
+    lines = dumps.with_file_parts(T.dump_lines(spark, folder).select("dump_file").distinct())
+    first = lines.where(F.col("wiki").isNotNull()).orderBy("dump_file").first()
+    if first is None:
+        raise FileNotFoundError(f"no dump files in {folder}")
+    return first["wiki"], first["dump_date"], first["table_name"]
+
+
+def dump_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of one dump file; the file is the one whose name sorts first."""
+    wiki, date, table = _first_dump_file(spark, folder)
+    return dumps.dump_scan(T.dump_lines(spark, folder), wiki, date, table)
+
+
+def dump_to_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.dump_to_rows(T.dump_lines(spark, folder))
+
+
+def dump_page_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.dump_page_rows(T.dump_lines(spark, folder))
+
+
+def dump_redirect_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.dump_redirect_rows(T.dump_lines(spark, folder))
+
+
+def dump_link_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.dump_link_rows(T.dump_lines(spark, folder))
+
+
+def dump_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return dumps.dump_quarantine(T.dump_lines(spark, folder))
+
+
+def _graph_job(spark: SparkSession, folder: str, name: str, until: str | None = None):
+    lines = T.dump_lines(spark, folder)
+    return lines, graph_job.link_graph(spark, lines, session.work_dir(spark, name), until)
+
+
+def dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode all dumps into typed per-wiki tables and a quarantine; report per file."""
+    lines, paths = _graph_job(spark, folder, "dump_ingest", until="pagelinks")
+    return graph_job.ingest_report(spark, lines, paths)
+
+
+def dump_redirect_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    _, paths = _graph_job(spark, folder, "dump_redirect_resolution", until="redirect_resolved")
+    return graph_job.read_redirect_resolved(spark, paths)
+
+
+def dump_title_map(spark: SparkSession, folder: str) -> DataFrame:
+    _, paths = _graph_job(spark, folder, "dump_title_map", until="title_map")
+    return graph_job.read_title_map(spark, paths)
+
+
+def link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    _, paths = _graph_job(spark, folder, "link_graph")
+    return graph_job.read_edges(spark, paths)
+
+
+def link_graph_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the job up to the title map, then rerun it whole in the same folder.
+
+    The rerun reuses the finished ingest, redirect and title-map stages and builds
+    only the edge list.
+    """
+    lines = T.dump_lines(spark, folder)
+    root = session.work_dir(spark, "link_graph_resume")
+    graph_job.link_graph(spark, lines, root, until="title_map")
+    paths = graph_job.link_graph(spark, lines, root)
+    return graph_job.read_edges(spark, paths)
+
+
+def link_graph_tables(spark: SparkSession, folder: str) -> DataFrame:
+    root = session.work_dir(spark, "link_graph_tables")
+    _, edge_path = graph_job.link_graph_tables(*_graph_inputs(spark, folder), root)
+    return spark.read.parquet(edge_path).select("to_id", "from_id")
+
+
+# Key/value lines, sorting and keyed lookups.
+
+
+def kv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return kv.kv_scan(T.kv_lines(spark, folder))
+
+
+def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    return kv.row_count(T.kv_lines(spark, folder))
+
+
+def _stored_sorted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    ordered = keyed.sort_lines(T.kv_lines(spark, folder))
+    path = keyed.write_sorted(ordered, session.work_dir(spark, "sort_lines"))
+    return spark.read.parquet(path).select("pos", "line")
+
+
+def sort_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All key/value lines in one ascending binary order, written once and read back."""
+    return _stored_sorted_lines(spark, folder)
+
+
+def merge_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed.merge_sorted(T.kv_lines(spark, folder))
+
+
+def sort_table(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed.sort_table(resolve.title_map(T.page(spark, folder), T.redirect(spark, folder)))
+
+
+def row_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines at positions 0, 1, -1, -2 and 10^9 of the stored sorted lines."""
+    return keyed.row_at(_stored_sorted_lines(spark, folder))
+
+
+def _stored_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
+    titles = resolve.title_map(T.page(spark, folder), T.redirect(spark, folder))
+    path = keyed.store_keyed_table(titles, session.work_dir(spark, "keyed_title_table"))
+    return keyed.read_keyed_table(spark, path)
+
+
+def keyed_table_sink(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored_keyed_table(spark, folder)
+
+
+def _first_requested_source(spark: SparkSession, folder: str) -> str | None:
+    first = T.path_requests(spark, folder).orderBy("request_id").select("source_title").first()
+    return None if first is None else first["source_title"]
+
+
+def lookup_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Look up, in the stored keyed title table, the source title of the first path request."""
+    return keyed.lookup_key(_stored_keyed_table(spark, folder), _first_requested_source(spark, folder))
+
+
+def lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
+    keys = keyed.linked_title_keys(T.pagelinks(spark, folder))
+    return keyed.lookup_keys(keys, _stored_keyed_table(spark, folder))
+
+
+def sort_and_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    requests = T.path_requests(spark, folder)
+    keys = requests.where(F.col("source_title").isNotNull()).select(
+        F.col("source_title").alias("key")
+    ).distinct()
+    return keyed.sort_and_lookup(T.kv_lines(spark, folder), keys)
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the title map as headerless CSV to a new folder and read it back."""
+    titles = resolve.title_map(T.page(spark, folder), T.redirect(spark, folder))
+    return sinks.csv_round_trip(titles, session.work_dir(spark, "title_map_csv"))
