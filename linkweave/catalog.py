@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave import session
-from linkweave.operators import approx, degrees, keyed, quality, resolve
+from linkweave.operators import approx, chains, components, degrees, keyed, paths, quality, resolve
 from linkweave.plans import link_graph as graph_job
 from linkweave.sources import dumps, kv, sinks
 from linkweave.sources import tables as T
@@ -326,3 +326,84 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the title map as headerless CSV to a new folder and read it back."""
     titles = resolve.title_map(T.page(spark, folder), T.redirect(spark, folder))
     return sinks.csv_round_trip(titles, session.work_dir(spark, "title_map_csv"))
+
+
+# Paths, distances and components.
+
+
+def _first_known_request(spark: SparkSession, folder: str, column: str) -> str | None:
+    """The ``column`` title of the first path request (by id) whose title the map knows."""
+    titles = resolve.title_lookup(
+        resolve.title_map(T.page(spark, folder), T.redirect(spark, folder))
+    ).select(F.col("title").alias(column))
+    first = (
+        T.path_requests(spark, folder)
+        .join(titles, column, "left_semi")
+        .orderBy("request_id")
+        .select(column)
+        .first()
+    )
+    return None if first is None else first[column]
+
+
+def link_path(spark: SparkSession, folder: str) -> DataFrame:
+    """A shortest path, within 6 links, between the titles of the first path request."""
+    first = T.path_requests(spark, folder).orderBy("request_id").first()
+    page, redirect, pagelinks = _graph_inputs(spark, folder)
+    source = first["source_title"] if first else None
+    target = first["target_title"] if first else None
+    return paths.link_path(
+        resolve.edges(page, redirect, pagelinks), resolve.title_map(page, redirect), source, target
+    )
+
+
+def link_path_batch(spark: SparkSession, folder: str) -> DataFrame:
+    page, redirect, pagelinks = _graph_inputs(spark, folder)
+    return paths.link_path_batch(
+        resolve.edges(page, redirect, pagelinks),
+        resolve.title_map(page, redirect),
+        T.path_requests(spark, folder),
+    )
+
+
+def path_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    page, redirect, pagelinks = _graph_inputs(spark, folder)
+    return paths.path_lengths(
+        resolve.edges(page, redirect, pagelinks),
+        resolve.title_map(page, redirect),
+        T.path_requests(spark, folder),
+    )
+
+
+def hop_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances from the first requested source title that the title map knows."""
+    page, redirect, pagelinks = _graph_inputs(spark, folder)
+    source = _first_known_request(spark, folder, "source_title")
+    return paths.hop_distances(
+        resolve.edges(page, redirect, pagelinks), resolve.title_map(page, redirect), source
+    )
+
+
+def reverse_hop_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances toward the first requested target title that the title map knows."""
+    page, redirect, pagelinks = _graph_inputs(spark, folder)
+    target = _first_known_request(spark, folder, "target_title")
+    return paths.hop_distances(
+        resolve.edges(page, redirect, pagelinks), resolve.title_map(page, redirect), target, reverse=True
+    )
+
+
+def hop_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return paths.hop_histogram(hop_distances(spark, folder))
+
+
+def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return components.weakly_connected_components(_edges(spark, folder))
+
+
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return components.strongly_connected_components(_edges(spark, folder))
+
+
+def redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return chains.redirect_chains(T.page(spark, folder), T.redirect(spark, folder))
