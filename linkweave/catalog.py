@@ -21,6 +21,8 @@ from linkweave.operators import approx, chains, components, degrees, keyed, path
 from linkweave.plans import link_graph as graph_job
 from linkweave.sources import dumps, kv, sinks
 from linkweave.sources import tables as T
+from linkweave.streaming import dumps as dump_stream
+from linkweave.streaming import links as link_stream
 
 
 def _graph_inputs(spark: SparkSession, folder: str):
@@ -407,3 +409,37 @@ def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame
 
 def redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
     return chains.redirect_chains(T.page(spark, folder), T.redirect(spark, folder))
+
+
+# Streams.
+
+
+def link_stream_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the pagelinks table through link resolution into a new edge table."""
+    root = session.work_dir(spark, "link_stream_resolve")
+    lookup = link_stream.materialized_lookup(T.page(spark, folder), T.redirect(spark, folder))
+    links = link_stream.link_stream(spark, T.table_path(folder, "pagelinks"))
+    query = link_stream.start_link_resolution(links, lookup, f"{root}/edges", f"{root}/checkpoint")
+    query.awaitTermination()
+    return link_stream.read_edge_sink(spark, f"{root}/edges")
+
+
+def in_degree_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the pagelinks table into running in-link counts and read the final counts."""
+    root = session.work_dir(spark, "in_degree_stream")
+    lookup = link_stream.materialized_lookup(T.page(spark, folder), T.redirect(spark, folder))
+    links = link_stream.link_stream(spark, T.table_path(folder, "pagelinks"))
+    query = link_stream.start_in_degree(links, lookup, f"{root}/counts", f"{root}/checkpoint")
+    query.awaitTermination()
+    return link_stream.read_in_degree(spark, f"{root}/counts")
+
+
+def dump_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the dump lines into typed link rows and a quarantine; return the link rows."""
+    root = session.work_dir(spark, "dump_stream_ingest")
+    lines = dump_stream.dump_line_stream(spark, T.table_path(folder, "dump_lines"))
+    query = dump_stream.start_link_ingest(
+        lines, f"{root}/rows", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return dump_stream.read_link_rows(spark, f"{root}/rows")

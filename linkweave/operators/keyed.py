@@ -159,3 +159,21 @@ SORT_AND_LOOKUP_SQL = (
     "(SELECT DISTINCT source_title AS key FROM path_requests WHERE source_title IS NOT NULL) k "
     "LEFT JOIN h ON h.key = k.key"
 )
+
+ROW_AT_SQL = (
+    "WITH s AS (SELECT row_number() OVER (ORDER BY line) - 1 AS pos, line FROM kv_lines), "
+    "n AS (SELECT count(*) AS n FROM s), "
+    "req AS (SELECT CAST(unnest([0, 1, -1, -2, 1000000000]) AS BIGINT) AS requested) "
+    "SELECT r.requested, s.pos, s.line, "
+    "CASE WHEN strpos(s.line, ',') = 0 THEN s.line "
+    "ELSE left(s.line, length(s.line) - strpos(reverse(s.line), ',')) END AS key, "
+    "CASE WHEN strpos(s.line, ',') = 0 THEN NULL "
+    "ELSE right(s.line, strpos(reverse(s.line), ',') - 1) END AS value "
+    "FROM req r CROSS JOIN n JOIN s "
+    "ON s.pos = CASE WHEN r.requested >= 0 THEN r.requested ELSE n.n + r.requested END"
+)
+LOOKUP_KEY_SQL = resolve.with_resolve_ctes(
+    "SELECT t.title, t.page_id, t.pos FROM "
+    "(SELECT title, page_id, row_number() OVER (ORDER BY title) - 1 AS pos FROM title_lookup) t "
+    "WHERE t.title = (SELECT source_title FROM path_requests ORDER BY request_id LIMIT 1)"
+)
