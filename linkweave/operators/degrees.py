@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkweave.operators import resolve
+from linkweave.operators import resolve, skew
 from linkweave.operators.resolve import with_resolve_ctes
 
 
@@ -113,7 +113,7 @@ def link_resolution_rate(page: DataFrame, redirect: DataFrame, pagelinks: DataFr
     lookup = resolve.title_lookup(resolve.title_map(page, redirect)).withColumnRenamed(
         "title", "pl_title"
     )
-    joined = resolve.links_main(pagelinks).join(lookup, "pl_title", "left")
+    joined = skew.split_lookup_join(resolve.links_main(pagelinks), lookup, "pl_title", "left")
     counts = joined.agg(F.count("*").alias("links"), F.count("page_id").alias("resolved"))
     return counts.select(
         "links", "resolved", F.try_divide(F.col("resolved").cast("double"), F.col("links")).alias("rate")
@@ -132,7 +132,7 @@ def edges_titled(page: DataFrame, redirect: DataFrame, pagelinks: DataFrame) ->
         .join(titles, "page_id", "left")
         .withColumnRenamed("title", "pl_title")
     )
-    linked = resolve.links_main(pagelinks).join(lookup, "pl_title").select(
+    linked = skew.split_lookup_join(resolve.links_main(pagelinks), lookup, "pl_title").select(
         F.col("pl_from").alias("from_id"), F.col("page_id").alias("to_id"), "to_title"
     )
     sources = page.select(F.col("page_id").alias("from_id"), F.col("page_title").alias("from_title"))

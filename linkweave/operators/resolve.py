@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkweave.operators import skew
+
 CONTENT_NAMESPACE = 0
 
 
@@ -144,13 +146,13 @@ def resolve_links(
 
     ``links`` holds ``(pl_title, pl_from)``; ``titles`` is a title map. Unknown and
     null titles drop without error; the source id passes through unchecked. The
-    reduced lookup has one row per title, so this is a many-to-one join: Spark
-    broadcasts it when its runtime size is small and otherwise runs a sort-merge
-    join whose hot title partitions adaptive execution splits.
+    reduced lookup has one row per title, so this is a many-to-one join. Titles
+    that carry a large share of all links join against a broadcast of their few
+    lookup rows, the rest by shuffle (see :mod:`linkweave.operators.skew`).
     """
     s = _scope(scope)
     lookup = title_lookup(titles, scope).withColumnRenamed("title", "pl_title")
-    return links.join(lookup, s + ["pl_title"]).select(
+    return skew.split_lookup_join(links, lookup, s + ["pl_title"]).select(
         *_cols(scope), F.col("page_id").alias("to_id"), F.col("pl_from").alias("from_id")
     )
 
