@@ -80,22 +80,30 @@ def _propagate_min(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     """Smallest id that reaches each vertex along ``arcs`` (src -> dst) inside its group.
 
     ``vertices`` holds ``(id, g1, g2)``; ``arcs`` only join vertices of one group.
+    Propagation is frontier-driven: only vertices whose label improved in the last
+    round offer it along their arcs, so late rounds touch a small part of the graph.
     """
     label = cut_lineage(vertices.select("id", F.col("id").alias("label")))
+    frontier = label
     while True:
-        pushed = (
-            arcs.join(label.withColumnRenamed("id", "src"), "src")
+        offers = (
+            arcs.join(frontier.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("offer"))
         )
-        improved = label.join(pushed, "id").where(F.col("offer") < F.col("label"))
-        if improved.isEmpty():
+        better = cut_lineage(
+            label.join(offers, "id").where(F.col("offer") < F.col("label")).select(
+                "id", F.col("offer").alias("label")
+            )
+        )
+        if better.isEmpty():
             return label
         label = cut_lineage(
-            label.join(pushed, "id", "left").select(
-                "id", F.least("label", F.coalesce("offer", "label")).alias("label")
+            label.join(better.withColumnRenamed("label", "offer"), "id", "left").select(
+                "id", F.coalesce("offer", "label").alias("label")
             )
         )
+        frontier = better
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
