@@ -91,19 +91,18 @@ def _propagate_min(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("offer"))
         )
-        better = cut_lineage(
-            label.join(offers, "id").where(F.col("offer") < F.col("label")).select(
-                "id", F.col("offer").alias("label")
-            )
-        )
-        if better.isEmpty():
-            return label
+        improved = F.coalesce(F.col("offer") < F.col("label"), F.lit(False))
         label = cut_lineage(
-            label.join(better.withColumnRenamed("label", "offer"), "id", "left").select(
-                "id", F.coalesce("offer", "label").alias("label")
+            label.join(offers, "id", "left").select(
+                "id",
+                F.when(improved, F.col("offer")).otherwise(F.col("label")).alias("label"),
+                improved.alias("improved"),
             )
         )
-        frontier = better
+        frontier = label.where("improved").select("id", "label")
+        if frontier.isEmpty():
+            return label.select("id", "label")
+        label = label.select("id", "label")
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
