@@ -17,7 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave import session
-from linkweave.operators import approx, chains, components, degrees, keyed, paths, quality, resolve
+from linkweave.operators import (
+    approx,
+    chains,
+    components,
+    degrees,
+    exports,
+    keyed,
+    paths,
+    quality,
+    resolve,
+)
 from linkweave.plans import link_graph as graph_job
 from linkweave.sources import dumps, kv, sinks
 from linkweave.sources import tables as T
@@ -316,6 +326,14 @@ def lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.lookup_keys(keys, _stored_keyed_table(spark, folder))
 
 
+def kv_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.kv_conflicts(T.kv_lines(spark, folder))
+
+
+def stale_kv_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.stale_kv_ids(T.kv_lines(spark, folder), T.page(spark, folder), T.redirect(spark, folder))
+
+
 def sort_and_lookup(spark: SparkSession, folder: str) -> DataFrame:
     requests = T.path_requests(spark, folder)
     keys = requests.where(F.col("source_title").isNotNull()).select(

@@ -199,7 +199,10 @@ edges AS (
 
 
 def with_resolve_ctes(select: str) -> str:
-    """Prefix a reference query with the common tables of link resolution."""
+    """Prefix a reference query with the common tables of link resolution.
+
+    ``select`` may start with ``, name AS (...)`` to add common tables of its own.
+    """
     return "WITH " + RESOLVE_CTES_SQL.strip() + "\n" + select.strip()
 
 

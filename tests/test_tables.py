@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkweave import catalog, schemas
-from linkweave.operators import approx, degrees, keyed, positions, resolve
+from linkweave.operators import approx, degrees, exports, keyed, positions, resolve
 from linkweave.plans import link_graph as job
 from linkweave.sources import dumps, kv, sinks
 from linkweave.sources import tables as T
@@ -30,6 +30,8 @@ ORACLE = {
     "sort_and_lookup": keyed.SORT_AND_LOOKUP_SQL,
     "csv_sink": resolve.TITLE_MAP_SQL,
     "link_graph_tables": resolve.EDGES_SQL,
+    "kv_conflicts": exports.KV_CONFLICTS_SQL,
+    "stale_kv_ids": exports.STALE_KV_IDS_SQL,
 }
 
 
@@ -185,3 +187,23 @@ def test_approximations_hold_their_bounds(spark, sf01):
             assert title in got and abs(got[title] - c / total) <= 0.1 * c / total
         if c / total < 0.009:
             assert title not in got
+
+
+def test_export_reports_on_made_up_lines(spark, sf001):
+    page, redirect = T.page(spark, sf001), T.redirect(spark, sf001)
+    known = resolve.title_lookup(resolve.title_map(page, redirect)).orderBy("title").first()
+    # Made-up export lines for the test: a right id, a wrong id, a bad value, an unknown title.
+    rows = [
+        ("export/a.csv", 1, f"{known.title},{known.page_id}"),
+        ("export/a.csv", 2, f"{known.title},{known.page_id + 1}"),
+        ("export/b.csv", 1, f"{known.title},x1"),
+        ("export/b.csv", 2, "No_such_title_here,5"),
+    ]
+    lines = spark.createDataFrame(rows, schemas.KV_LINES)
+    got = sorted((r.file, r.line_no, r.reason) for r in exports.stale_kv_ids(lines, page, redirect).collect())
+    assert got == [("export/a.csv", 2, "other_id"), ("export/b.csv", 1, "bad_value"),
+                   ("export/b.csv", 2, "unknown_title")]
+    conflicts = exports.kv_conflicts(lines).collect()
+    assert [(r.key, r.values, r.lines) for r in conflicts] == [
+        (known.title, sorted([str(known.page_id), str(known.page_id + 1), "x1"]), 3)
+    ]
