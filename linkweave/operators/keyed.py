@@ -96,9 +96,23 @@ def lookup_key(keyed: DataFrame, key: str | None) -> DataFrame:
     return keyed.where(F.col("title") == F.lit(key))
 
 
-def lookup_keys(keys: DataFrame, keyed: DataFrame, key_col: str = "key") -> DataFrame:
-    """One row per key with its id and position, both null on a miss."""
+def lookup_keys(
+    keys: DataFrame,
+    keyed: DataFrame,
+    key_col: str = "key",
+    low: int | None = None,
+    high: int | None = None,
+) -> DataFrame:
+    """One row per key with its id and position, both null on a miss.
+
+    With ``low`` and/or ``high``, only rows at positions in ``low..high`` count as
+    hits; the bounds become a pushed-down filter on the stored positions.
+    """
     table = keyed.select(F.col("title").alias(key_col), "page_id", "pos")
+    if low is not None:
+        table = table.where(F.col("pos") >= low)
+    if high is not None:
+        table = table.where(F.col("pos") <= high)
     return keys.select(key_col).join(table, key_col, "left")
 
 

@@ -30,9 +30,13 @@ def sorted_partitions(
     df: DataFrame, order: Sequence[str], group_cols: Sequence[str] = (), partitions: int | None = None
 ) -> DataFrame:
     """Range-partition and sort ``df`` by (groups, order); add ``_part`` and ``_local`` indexes."""
-    keys = [*group_cols, *order]
+    # A per-row id as the last key lets the range bounds fall inside a long run of
+    # equal rows, so one very frequent value cannot fill one partition; equal rows
+    # may take their consecutive positions in any order.
+    keys = [*group_cols, *order, "_tie"]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = tied.repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_tie")
     mono = F.monotonically_increasing_id()
     return ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", mono - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS)

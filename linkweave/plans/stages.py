@@ -32,7 +32,7 @@ class Stages:
 
     def finished(self, name: str) -> str | None:
         """Path of the first finished version of stage ``name``, or None."""
-        fs, pattern = session._hadoop_fs(self.spark, f"{self.root}/{name}/v-*/{DONE_MARKER}")
+        fs, pattern = session.hadoop_fs(self.spark, f"{self.root}/{name}/v-*/{DONE_MARKER}")
         found = fs.globStatus(pattern)
         if not found:
             return None
@@ -47,7 +47,7 @@ class Stages:
             return done
         version = f"{self.root}/{name}/v-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
         build(version)
-        fs, marker = session._hadoop_fs(self.spark, f"{version}/{DONE_MARKER}")
+        fs, marker = session.hadoop_fs(self.spark, f"{version}/{DONE_MARKER}")
         fs.create(marker, False).close()
         self.built.append(name)
         return version

@@ -48,7 +48,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -56,12 +56,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
@@ -72,8 +72,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a finished folder into place; on HDFS-like stores this is atomic."""
-    fs, jsrc = _hadoop_fs(spark, src)
-    _, jdst = _hadoop_fs(spark, dst)
+    fs, jsrc = hadoop_fs(spark, src)
+    _, jdst = hadoop_fs(spark, dst)
     parent = jdst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)

@@ -26,7 +26,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
 
 def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """``(batch id, folder)`` for one committed folder per batch id, in batch order."""
-    fs, pattern = session._hadoop_fs(spark, f"{root.rstrip('/')}/batch-*/_SUCCESS")
+    fs, pattern = session.hadoop_fs(spark, f"{root.rstrip('/')}/batch-*/_SUCCESS")
     found = fs.globStatus(pattern) or []
     chosen: dict[int, str] = {}
     for status in found:

@@ -94,6 +94,9 @@ def test_lookup_key_hit_miss_and_null(spark, odd):
     assert keyed.lookup_key(table, None).count() == 0
     empty = spark.createDataFrame([], "key string")
     assert keyed.lookup_keys(empty, table).count() == 0
+    first_two = table.where(F.col("pos") <= 1).select(F.col("title").alias("key"))
+    bounded = {r.key: r.pos for r in keyed.lookup_keys(first_two, table, low=1, high=5).collect()}
+    assert sorted(bounded.values(), key=lambda p: (p is None, p)) == [1, None]
 
 
 def test_row_at_negative_and_out_of_range(spark):
