@@ -97,7 +97,10 @@ def decode_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     is_null = raw == "NULL"
     quoted = raw.startswith("'")
     inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
-    text = F.when(quoted, unescape(inner)).otherwise(raw)
+    # Most strings hold no escape at all; only those with a backslash or a doubled
+    # quote go through the unescaping expressions.
+    plain = ~(inner.contains("\\") | inner.contains("''"))
+    text = F.when(quoted & plain, inner).when(quoted, unescape(inner)).otherwise(raw)
     if isinstance(data_type, T.StringType):
         value = F.when(is_null, F.lit(None).cast("string")).otherwise(text)
         fits = F.lit(True)

@@ -58,7 +58,7 @@ def read_dump_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     """
     text = (
         spark.read.text(list(paths) if not isinstance(paths, str) else paths)
-        .withColumn("_path", F.input_file_name())
+        .withColumn("_path", F.col("_metadata.file_path"))
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_task", F.spark_partition_id())
     )
@@ -149,7 +149,9 @@ def _decoded(tuples: DataFrame, schema: T.StructType) -> DataFrame:
 def decoded_tuples(dump_lines: DataFrame, table: str) -> DataFrame:
     """All tuples of ``table``'s dump files, decoded, with wiki and ``reason``."""
     schema = schemas.DUMP_TABLES[table]
-    tuples = with_file_parts(_tuples_with_cut(dump_lines)).where(F.col("table_name") == table)
+    # Keep only this table's files before any statement is split.
+    own = dump_lines.where(F.regexp_extract(F.col("dump_file"), FILE_NAME, 3) == table)
+    tuples = with_file_parts(_tuples_with_cut(own))
     return _decoded(tuples, schema)
 
 
@@ -182,8 +184,3 @@ def dump_quarantine(dump_lines: DataFrame) -> DataFrame:
         )
         rejected = bad if rejected is None else rejected.unionByName(bad)
     return rejected
-
-
-def decoded_all(dump_lines: DataFrame) -> dict[str, DataFrame]:
-    """Decoded tuples of each table, keyed by table name."""
-    return {table: decoded_tuples(dump_lines, table) for table in schemas.DUMP_TABLES}

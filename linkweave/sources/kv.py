@@ -35,7 +35,7 @@ def kv_scan(kv_lines: DataFrame) -> DataFrame:
 def read_kv_text(spark, path: str) -> DataFrame:
     """Read ``key,value`` text files into ``(file, line)`` rows."""
     return spark.read.text(path).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file"), F.col("value").alias("line")
+        F.col("_metadata.file_name").alias("file"), F.col("value").alias("line")
     )
 
 
