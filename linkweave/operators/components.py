@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.session import cut_lineage
+from linkweave.session import bucketed_table, cut_lineage
 
 
 def _vertices(edges: DataFrame) -> DataFrame:
@@ -113,12 +113,16 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     live = cut_lineage(_vertices(edges).select("id", F.lit(0).cast("long").alias("g1"), F.lit(0).cast("long").alias("g2")))
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = []
     while not live.isEmpty():
-        forward = _propagate_min(live, arcs).withColumnRenamed("label", "fw")
-        backward = _propagate_min(
-            live, arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        ).withColumnRenamed("label", "bw")
+        back = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        # Each direction's arcs are stored bucketed by source for the round, so the
+        # propagation steps shuffle only the changed labels, never the arcs.
+        with bucketed_table(arcs, ["src"], n, "scc_forward") as fwd_arcs:
+            forward = _propagate_min(live, fwd_arcs).withColumnRenamed("label", "fw")
+        with bucketed_table(back, ["src"], n, "scc_backward") as bwd_arcs:
+            backward = _propagate_min(live, bwd_arcs).withColumnRenamed("label", "bw")
         labels = cut_lineage(forward.join(backward, "id"))
         done = labels.where(F.col("fw") == F.col("bw")).select(
             F.col("id").alias("page_id"), F.col("fw").alias("component")

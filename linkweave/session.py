@@ -8,6 +8,8 @@ never takes a finished intermediate table with it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +50,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def bucketed_table(
+    df: DataFrame, keys: Sequence[str], buckets: int, name: str
+) -> Iterator[DataFrame]:
+    """Write ``df`` once as a table bucketed and sorted by ``keys``; yield a reader of it.
+
+    Joins on ``keys`` with the same number of partitions then read the table in
+    place: only the other side is shuffled, however often the join runs. The files
+    live in a new folder under the shared checkpoint folder; the catalog entry is
+    external and is dropped on exit, which leaves the files as they are.
+    """
+    spark = df.sparkSession
+    table = f"linkweave_{name}_{uuid.uuid4().hex[:12]}"
+    (
+        df.repartition(buckets, *keys)
+        .write.bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .option("path", work_dir(spark, name))
+        .saveAsTable(table)
+    )
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
