@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.session import bucketed_table, cut_lineage
+from linkweave.operators.arcs import StoredArcs, follow, stored_arcs
+from linkweave.session import cut_lineage
 
 
 def _vertices(edges: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def weakly_connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def _propagate_min(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
+def _propagate_min(vertices: DataFrame, arcs: StoredArcs) -> DataFrame:
     """Smallest id that reaches each vertex along ``arcs`` (src -> dst) inside its group.
 
     ``vertices`` holds ``(id, g1, g2)``; ``arcs`` only join vertices of one group.
@@ -87,7 +88,7 @@ def _propagate_min(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     frontier = label
     while True:
         offers = (
-            arcs.join(frontier.withColumnRenamed("id", "src"), "src")
+            follow(frontier, arcs, "id")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("offer"))
         )
@@ -117,11 +118,11 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     found = []
     while not live.isEmpty():
         back = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        # Each direction's arcs are stored bucketed by source for the round, so the
-        # propagation steps shuffle only the changed labels, never the arcs.
-        with bucketed_table(arcs, ["src"], n, "scc_forward") as fwd_arcs:
+        # Each direction's arcs are stored for the round (bucketed by source, hot
+        # sources spread), so propagation steps shuffle only the changed labels.
+        with stored_arcs(arcs, "scc_forward", n) as fwd_arcs:
             forward = _propagate_min(live, fwd_arcs).withColumnRenamed("label", "fw")
-        with bucketed_table(back, ["src"], n, "scc_backward") as bwd_arcs:
+        with stored_arcs(back, "scc_backward", n) as bwd_arcs:
             backward = _propagate_min(live, bwd_arcs).withColumnRenamed("label", "bw")
         labels = cut_lineage(forward.join(backward, "id"))
         done = labels.where(F.col("fw") == F.col("bw")).select(

@@ -135,3 +135,16 @@ def test_redirect_chains_match_walk(spark, odd):
     got = {r.page_id: tuple(r) for r in chains.redirect_chains(page, redirect).collect()}
     assert got == want
     assert chains.redirect_chains(page, redirect).where(F.col("outcome").isNull()).count() == 0
+
+
+def test_search_with_one_dominant_source(spark):
+    # Made-up arcs for the test: page 1 holds most arcs, so it is stored as a hot source.
+    arcs = [(t, 1) for t in range(2, 400)] + [(400, 7), (7, 3), (401, 400), (1, 401)]
+    edges = spark.createDataFrame(arcs, "to_id long, from_id long")
+    titles = spark.createDataFrame([("Start", 1), ("Far", 401), ("Mid", 7)], "title string, page_id long")
+    got = {r.page_id: r.hops for r in paths.hop_distances(edges, titles, "Start").collect()}
+    assert got == graphref.bfs(graphref.adjacency(arcs), 1)
+    path = [r.page_id for r in sorted(paths.link_path(edges, titles, "Start", "Far").collect())]
+    assert path == graphref.shortest_path(arcs, 1, 401, 6)
+    strong = {r.page_id: r.component for r in components.strongly_connected_components(edges).collect()}
+    assert strong == graphref.strong_components(arcs)
