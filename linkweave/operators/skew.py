@@ -65,6 +65,8 @@ def split_lookup_join(
         raise ValueError("split_lookup_join supports inner and left joins")
     cols = _key_list(keys)
     hot = hot_keys(big, cols, partitions)
+    if hot.isEmpty():
+        return big.join(lookup, cols, how)
     hot_lookup = lookup.join(F.broadcast(hot), cols, "left_semi")
     hot_rows = big.join(F.broadcast(hot), cols, "left_semi")
     cold_rows = big.join(F.broadcast(hot), cols, "left_anti")
