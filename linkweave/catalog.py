@@ -13,7 +13,6 @@ the job derives it from the tables, as documented on each function.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from linkweave import session

@@ -35,25 +35,30 @@ def top_linked_pages(edges: DataFrame, page: DataFrame, k: int = 100) -> DataFra
     ``k`` rows per task, so no task sees more than its own input and ``k`` rows.
     """
     top = in_degree(edges).orderBy(F.desc("sources"), F.asc("page_id")).limit(k)
+    # At most k rows from here on: the window and both broadcasts are bounded by k.
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("sources"), F.asc("page_id")))
     )
-    titles = page.select("page_id", F.col("page_title").alias("title"))
-    return ranked.join(F.broadcast(titles.join(F.broadcast(top.select("page_id")), "page_id")),
-                       "page_id", "left").select(
+    top_titles = page.select("page_id", F.col("page_title").alias("title")).join(
+        F.broadcast(top.select("page_id")), "page_id"
+    )
+    return ranked.join(F.broadcast(top_titles), "page_id", "left").select(
         F.col("rank").cast("int").alias("rank"), "page_id", "title", "sources"
     )
 
 
 def dead_end_pages(page: DataFrame, edges: DataFrame) -> DataFrame:
     """Direct content pages with no resolved outgoing link."""
-    sources = edges.select(F.col("from_id").alias("page_id"))
+    # Distinct first: a page with a huge out-degree collapses to one row per task.
+    sources = edges.select(F.col("from_id").alias("page_id")).distinct()
     return resolve.page_direct(page).join(sources, "page_id", "left_anti").select("page_id", "title")
 
 
 def orphan_pages(page: DataFrame, edges: DataFrame) -> DataFrame:
     """Direct content pages that no other page links to; a self-link alone does not count."""
-    linked = edges.where(F.col("to_id") != F.col("from_id")).select(F.col("to_id").alias("page_id"))
+    linked = (
+        edges.where(F.col("to_id") != F.col("from_id")).select(F.col("to_id").alias("page_id")).distinct()
+    )
     return resolve.page_direct(page).join(linked, "page_id", "left_anti").select("page_id", "title")
 
 
@@ -104,7 +109,7 @@ def red_links(page: DataFrame, redirect: DataFrame, pagelinks: DataFrame) -> Dat
         .groupBy(F.col("pl_title").alias("title"))
         .agg(F.count("*").alias("links"), F.countDistinct("pl_from").alias("sources"))
     )
-    known = resolve.title_map(page, redirect).select("title")
+    known = resolve.title_map(page, redirect).select("title").distinct()
     return per_title.join(known, "title", "left_anti")
 
 

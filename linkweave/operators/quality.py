@@ -31,7 +31,7 @@ def redirect_resolution_rate(page: DataFrame, redirect: DataFrame) -> DataFrame:
 
 def broken_redirects(page: DataFrame, redirect: DataFrame) -> DataFrame:
     """Content redirect pages whose target title names no content page at all."""
-    content_titles = resolve.content_pages(page).select(F.col("page_title").alias("rd_title"))
+    content_titles = resolve.content_pages(page).select(F.col("page_title").alias("rd_title")).distinct()
     return (
         resolve.redirect_targets(page, redirect)
         .where(F.col("rd_title").isNotNull())
@@ -42,7 +42,7 @@ def broken_redirects(page: DataFrame, redirect: DataFrame) -> DataFrame:
 
 def double_redirects(page: DataFrame, redirect: DataFrame) -> DataFrame:
     """Content redirect pages whose target is another redirect page, with that page's id."""
-    direct_titles = resolve.page_direct(page).select(F.col("title").alias("rd_title"))
+    direct_titles = resolve.page_direct(page).select(F.col("title").alias("rd_title")).distinct()
     redirect_ids = (
         resolve.page_redirect(page)
         .groupBy(F.col("title").alias("rd_title"))
@@ -59,7 +59,7 @@ def double_redirects(page: DataFrame, redirect: DataFrame) -> DataFrame:
 
 def redirect_pages_without_row(page: DataFrame, redirect: DataFrame) -> DataFrame:
     """Pages of any namespace flagged as redirects that have no redirect row."""
-    rows = redirect.select(F.col("rd_from").alias("page_id"))
+    rows = redirect.select(F.col("rd_from").alias("page_id")).distinct()
     return (
         page.where(F.col("page_is_redirect") == 1)
         .join(rows, "page_id", "left_anti")

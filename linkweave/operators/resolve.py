@@ -63,6 +63,21 @@ def page_redirect(page: DataFrame, scope: Sequence[str] | None = None) -> DataFr
     )
 
 
+def split_pages(page: DataFrame, scope: Sequence[str] | None = None) -> DataFrame:
+    """Content pages in one pass as ``(title, page_id, is_redirect)``.
+
+    ``is_redirect`` is true only for a flag equal to 1, so filtering it gives
+    :func:`page_redirect` and its negation :func:`page_direct`; writing the result
+    once with ``partitionBy("is_redirect")`` serves both without a second scan.
+    """
+    return content_pages(page).select(
+        *_cols(scope),
+        F.col("page_title").alias("title"),
+        F.col("page_id"),
+        is_redirect_flag().alias("is_redirect"),
+    )
+
+
 def redirect_main(redirect: DataFrame, scope: Sequence[str] | None = None) -> DataFrame:
     """Redirect rows whose target is in the content namespace, as ``(rd_from, rd_title)``.
 

@@ -8,6 +8,7 @@ filters such as the namespace tests into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from linkweave import schemas
 
@@ -49,3 +50,22 @@ def path_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def ns_names(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ns_names")
+
+
+def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headerless comma-separated rows into ``schema``'s columns, by position.
+
+    Quotes are double quotes doubled inside a value; spaces are kept; ``\\N`` is
+    null. Rows that do not fit the schema fail the read instead of passing silently.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", "false")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "\\N")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )

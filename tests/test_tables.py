@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkweave import catalog, schemas
 from linkweave.operators import approx, degrees, exports, keyed, positions, resolve
@@ -210,3 +211,23 @@ def test_export_reports_on_made_up_lines(spark, sf001):
     assert [(r.key, r.values, r.lines) for r in conflicts] == [
         (known.title, sorted([str(known.page_id), str(known.page_id + 1), "x1"]), 3)
     ]
+
+
+def test_split_pages_partitions_content_pages(spark, odd):
+    page = T.page(spark, odd)
+    split = resolve.split_pages(page)
+    direct = split.where(~F.col("is_redirect")).select("title", "page_id")
+    redirects = split.where(F.col("is_redirect")).select("title", "page_id")
+    assert_same_bag(direct.collect(), resolve.page_direct(page).collect())
+    assert_same_bag(redirects.collect(), resolve.page_redirect(page).collect())
+    assert split.count() == resolve.content_pages(page).count()
+
+
+def test_headerless_csv_reads_by_position(spark):
+    # Made-up rows for the test.
+    folder = tempfile.mkdtemp(prefix="linkweave-rows-")
+    with open(os.path.join(folder, "rows.csv"), "w", encoding="utf-8") as f:
+        f.write('7,"a,b"\n8,\\N\n9," x "\n')
+    schema = StructType([schemas.PAGELINKS["pl_from"], schemas.PAGELINKS["pl_title"]])
+    got = T.read_headerless_csv(spark, folder, schema).collect()
+    assert sorted(tuple(r) for r in got) == [(7, "a,b"), (8, None), (9, " x ")]
