@@ -141,7 +141,10 @@ def edges_titled(page: DataFrame, redirect: DataFrame, pagelinks: DataFrame) ->
         F.col("pl_from").alias("from_id"), F.col("page_id").alias("to_id"), "to_title"
     )
     sources = page.select(F.col("page_id").alias("from_id"), F.col("page_title").alias("from_title"))
-    return linked.join(sources, "from_id", "left").select("from_id", "from_title", "to_id", "to_title")
+    # One source page may hold a large share of all edges; split it out as well.
+    return skew.split_lookup_join(linked, sources, "from_id", "left").select(
+        "from_id", "from_title", "to_id", "to_title"
+    )
 
 
 IN_DEGREE_SQL = with_resolve_ctes(

@@ -139,7 +139,8 @@ def redirect_resolved(
     direct = direct_ids_by_title(page, scope).select(
         *_cols(scope), F.col("title").alias("rd_title"), F.col("page_id").alias("target_id")
     )
-    return targets.join(direct, s + ["rd_title"]).select(
+    # Many aliases may name one popular title; its rows join by bounded broadcast.
+    return skew.split_lookup_join(targets, direct, s + ["rd_title"]).select(
         *_cols(scope, "title"), F.col("target_id").alias("page_id")
     )
 
