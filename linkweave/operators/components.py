@@ -117,6 +117,23 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = []
     while not live.isEmpty():
+        # Trim: a vertex with no arc in or no arc out is a component by itself.
+        has_out = arcs.select(F.col("src").alias("id")).distinct()
+        has_in = arcs.select(F.col("dst").alias("id")).distinct()
+        kept = live.join(has_out, "id", "left_semi").join(has_in, "id", "left_semi")
+        found.append(
+            live.join(kept.select("id"), "id", "left_anti").select(
+                F.col("id").alias("page_id"), F.col("id").alias("component")
+            )
+        )
+        live = cut_lineage(kept)
+        arcs = cut_lineage(
+            arcs.join(live.select(F.col("id").alias("src")), "src", "left_semi").join(
+                live.select(F.col("id").alias("dst")), "dst", "left_semi"
+            )
+        )
+        if live.isEmpty():
+            break
         back = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         # Each direction's arcs are stored for the round (bucketed by source, hot
         # sources spread), so propagation steps shuffle only the changed labels.
