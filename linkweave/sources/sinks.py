@@ -29,6 +29,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+KEYED_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -90,7 +92,13 @@ def write_key_ordered(df: DataFrame, path: str, key: str, partition_by: Sequence
     """
     keys = [*partition_by, key]
     ordered = df.sortWithinPartitions(*keys)
-    return write_parquet(ordered, path, partition_by=partition_by)
+    # Small row groups: an exact lookup reads one group of a few megabytes.
+    return write_parquet(
+        ordered,
+        path,
+        partition_by=partition_by,
+        configure=lambda w: w.option("parquet.block.size", str(KEYED_ROW_GROUP_BYTES)),
+    )
 
 
 TITLE_MAP_CSV_SCHEMA = T.StructType(

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from linkweave import schemas
+from linkweave import catalog, schemas
 from linkweave.operators import chains, components, paths, resolve
 from linkweave.sources import tables as T
 
 import graphref
+from conftest import assert_same_bag, duck
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +149,19 @@ def test_search_with_one_dominant_source(spark):
     assert path == graphref.shortest_path(arcs, 1, 401, 6)
     strong = {r.page_id: r.component for r in components.strongly_connected_components(edges).collect()}
     assert strong == graphref.strong_components(arcs)
+
+
+SEARCH_SQL = {
+    "link_path": paths.LINK_PATH_SQL,
+    "link_path_batch": paths.LINK_PATH_BATCH_SQL,
+    "path_lengths": paths.PATH_LENGTHS_SQL,
+    "hop_distances": paths.HOP_DISTANCES_SQL,
+    "reverse_hop_distances": paths.REVERSE_HOP_DISTANCES_SQL,
+    "hop_histogram": paths.HOP_HISTOGRAM_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SEARCH_SQL))
+def test_searches_match_recursive_sql(spark, odd, name):
+    got = getattr(catalog, name)(spark, odd).collect()
+    assert_same_bag(got, duck(odd).execute(SEARCH_SQL[name]).fetchall())
