@@ -142,3 +142,30 @@ def redirect_chains(page: DataFrame, redirect: DataFrame) -> DataFrame:
         F.when(F.col("term") == RESOLVED, F.col("final")).alias("final_id"),
         F.col("term").alias("outcome"),
     )
+
+
+# Reference SQL (DuckDB) over views named page and redirect: each chain walked
+# step by step with the list of pages it has visited.
+REDIRECT_CHAINS_SQL = "WITH RECURSIVE " + resolve.RESOLVE_CTES_SQL.strip() + """,
+step AS (
+  SELECT t.page_id AS id, t.title,
+         d.page_id AS direct_id,
+         CASE WHEN d.page_id IS NULL THEN r.next_id END AS next_id
+  FROM redirect_targets t
+  LEFT JOIN direct_by_title d ON d.title = t.rd_title
+  LEFT JOIN (SELECT title, min(page_id) AS next_id FROM page_redirect GROUP BY title) r
+    ON r.title = t.rd_title),
+walk(start, cur, seen, done) AS (
+  SELECT id, id, [id], false FROM step
+  UNION ALL
+  SELECT w.start, s.next_id, list_append(w.seen, s.next_id), list_contains(w.seen, s.next_id)
+  FROM walk w JOIN step s ON s.id = w.cur
+  WHERE NOT w.done AND s.next_id IS NOT NULL),
+last AS (
+  SELECT start, cur, seen, done FROM walk w
+  WHERE w.done OR NOT EXISTS (SELECT 1 FROM step s WHERE s.id = w.cur AND s.next_id IS NOT NULL))
+SELECT l.start AS page_id, s0.title,
+       CAST(CASE WHEN l.done THEN len(l.seen) - 1 ELSE len(l.seen) END AS INTEGER) AS hops,
+       CASE WHEN NOT l.done THEN s.direct_id END AS final_id,
+       CASE WHEN l.done THEN 'cycle' WHEN s.direct_id IS NOT NULL THEN 'resolved' ELSE 'missing' END AS outcome
+FROM last l JOIN step s ON s.id = l.cur JOIN step s0 ON s0.id = l.start"""

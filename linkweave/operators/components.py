@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkweave.operators import resolve
 from linkweave.operators.arcs import StoredArcs, follow, stored_arcs
 from linkweave.session import cut_lineage
 
@@ -163,3 +164,29 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     for part in found[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) over views named page, redirect and pagelinks: weak
+# components by recursive min-label propagation keyed by page, strong components
+# from the reachability closure (small graphs only).
+WEAKLY_CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + resolve.RESOLVE_CTES_SQL.strip() + """,
+v AS (SELECT to_id AS id FROM edges UNION SELECT from_id FROM edges),
+und AS (SELECT from_id AS src, to_id AS dst FROM edges WHERE from_id <> to_id
+        UNION SELECT to_id, from_id FROM edges WHERE from_id <> to_id),
+lab(id, comp) USING KEY (id) AS (
+  SELECT id, id FROM v
+  UNION
+  SELECT n.dst, min(l.comp) FROM lab l JOIN und n ON n.src = l.id
+  JOIN recurring.lab r ON r.id = n.dst
+  GROUP BY n.dst, r.comp HAVING min(l.comp) < r.comp)
+SELECT id AS page_id, comp AS component FROM lab"""
+STRONGLY_CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + resolve.RESOLVE_CTES_SQL.strip() + """,
+v AS (SELECT to_id AS id FROM edges UNION SELECT from_id FROM edges),
+arcs AS (SELECT DISTINCT from_id AS src, to_id AS dst FROM edges WHERE from_id <> to_id),
+reach(a, b) AS (
+  SELECT src, dst FROM arcs
+  UNION
+  SELECT r.a, x.dst FROM reach r JOIN arcs x ON x.src = r.b)
+SELECT v.id AS page_id, least(v.id, coalesce(min(r1.b), v.id)) AS component
+FROM v LEFT JOIN reach r1 ON r1.a = v.id AND EXISTS (SELECT 1 FROM reach r2 WHERE r2.a = r1.b AND r2.b = v.id)
+GROUP BY v.id"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,12 @@ def test_redirect_chains_with_cycles(spark):
     page = spark.createDataFrame(pages, schemas.PAGE)
     redirect = spark.createDataFrame(rows, schemas.REDIRECT)
     got = {r.page_id: (r.hops, r.final_id, r.outcome) for r in chains.redirect_chains(page, redirect).collect()}
+    con = duckdb.connect()
+    con.register("page", page.toPandas())
+    con.register("redirect", redirect.toPandas())
+    con.register("pagelinks", spark.createDataFrame([], schemas.PAGELINKS).toPandas())
+    by_sql = {r[0]: (r[2], r[3], r[4]) for r in con.execute(chains.REDIRECT_CHAINS_SQL).fetchall()}
+    assert by_sql == got
     assert got == {
         2: (3, 1, "resolved"), 3: (2, 1, "resolved"), 4: (1, 1, "resolved"),
         5: (1, None, "missing"), 11: (1, None, "missing"),
@@ -158,6 +165,9 @@ SEARCH_SQL = {
     "hop_distances": paths.HOP_DISTANCES_SQL,
     "reverse_hop_distances": paths.REVERSE_HOP_DISTANCES_SQL,
     "hop_histogram": paths.HOP_HISTOGRAM_SQL,
+    "weakly_connected_components": components.WEAKLY_CONNECTED_COMPONENTS_SQL,
+    "strongly_connected_components": components.STRONGLY_CONNECTED_COMPONENTS_SQL,
+    "redirect_chains": chains.REDIRECT_CHAINS_SQL,
 }
 
 
