@@ -428,6 +428,10 @@ def redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
     return chains.redirect_chains(T.page(spark, folder), T.redirect(spark, folder))
 
 
+def redirect_chain_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return chains.redirect_chain_lengths(redirect_chains(spark, folder))
+
+
 # Streams.
 
 

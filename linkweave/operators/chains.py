@@ -144,6 +144,11 @@ def redirect_chains(page: DataFrame, redirect: DataFrame) -> DataFrame:
     )
 
 
+def redirect_chain_lengths(chains: DataFrame) -> DataFrame:
+    """Redirect pages per (outcome, hops): how long chains are and how they end."""
+    return chains.groupBy("outcome", "hops").agg(F.count("*").alias("pages"))
+
+
 # Reference SQL (DuckDB) over views named page and redirect: each chain walked
 # step by step with the list of pages it has visited.
 REDIRECT_CHAINS_SQL = "WITH RECURSIVE " + resolve.RESOLVE_CTES_SQL.strip() + """,
@@ -169,3 +174,9 @@ SELECT l.start AS page_id, s0.title,
        CASE WHEN NOT l.done THEN s.direct_id END AS final_id,
        CASE WHEN l.done THEN 'cycle' WHEN s.direct_id IS NOT NULL THEN 'resolved' ELSE 'missing' END AS outcome
 FROM last l JOIN step s ON s.id = l.cur JOIN step s0 ON s0.id = l.start"""
+
+REDIRECT_CHAIN_LENGTHS_SQL = (
+    "SELECT outcome, hops, count(*) AS pages FROM ("
+    + REDIRECT_CHAINS_SQL
+    + ") c GROUP BY outcome, hops"
+)

@@ -168,6 +168,7 @@ SEARCH_SQL = {
     "weakly_connected_components": components.WEAKLY_CONNECTED_COMPONENTS_SQL,
     "strongly_connected_components": components.STRONGLY_CONNECTED_COMPONENTS_SQL,
     "redirect_chains": chains.REDIRECT_CHAINS_SQL,
+    "redirect_chain_lengths": chains.REDIRECT_CHAIN_LENGTHS_SQL,
 }
 
 
