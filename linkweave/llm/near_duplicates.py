@@ -12,11 +12,11 @@ Links between documents that share a table are confirmed on the full sets. A buc
 members are not all compared with each other:
 
 1. exact copies of a set are one member;
-2. every member is compared with the bucket's first member;
-3. where members of different groups remain, they are compared with the member that has
-   the most links so far, which is close to what a group of copies was made from;
-4. what then still lies in different groups of one bucket is compared pair by pair, so
-   no link between groups is lost.
+2. every member is compared with the bucket's member of the smallest id;
+3. members that then still lie in other groups than that one's are searched for in the
+   group and its neighbours, held as an index from shingles to documents in blocks of
+   ``BLOCK_DOCS``. Only links leave a block, never the pairs compared, and no link between
+   groups is lost.
 
 Defined cases: a null or empty text has an empty set and links with nothing; documents
 that share an id are one vertex; a document without an id is its own group and kept;
@@ -41,6 +41,7 @@ from linkweave.session import cut_lineage
 PER_SIDE = 10  # keys in each of the two collections
 HASHES = 3  # minhashes in a key
 PERCENT = 80
+BLOCK_DOCS = 1000
 
 
 def shingle_sets(texts: list[bytes], hashes: WordHashes, width: int = 2) -> list[np.ndarray]:
@@ -98,29 +99,16 @@ def _table_keys(vertices: DataFrame) -> DataFrame:
             ),
         )
     )
-    return vertices.select(F.explode(tables).alias("key"), "id", "size")
+    return vertices.select(F.explode(tables).alias("key"), "id")
 
 
-def _with_first(members: DataFrame, rank: str) -> DataFrame:
-    """``members`` of buckets that hold several groups, with the bucket's first id by ``rank``."""
-    buckets = members.groupBy("key").agg(
-        F.min(F.struct(rank, "id", "group")).alias("first"),
-        F.min("group").alias("low"),
-        F.max("group").alias("high"),
-    )
-    several = buckets.where("low != high").select(
-        "key", F.col("first.id").alias("first"), F.col("first.group").alias("first_group")
-    )
-    return members.join(several.hint("rebalance"), "key")
-
-
-def _star(members: DataFrame) -> DataFrame:
-    """Pairs of each member and the first of its bucket, where they lie in different groups."""
-    return (
-        members.where(F.col("group") != F.col("first_group"))
-        .select(F.least("id", "first").alias("a"), F.greatest("id", "first").alias("b"))
-        .distinct()
-    )
+def _first_pairs(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members ``(key, id)`` of shared buckets, and their pairs with the bucket's smallest id."""
+    buckets = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = buckets.where("first != last").select("key", "first")
+    members = cut_lineage(keyed.join(shared.hint("rebalance"), "key"))
+    pairs = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    return members.select("key", "id"), pairs.distinct()
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +135,7 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return cut_lineage(both.mapInArrow(_confirm, "a long, b long, linked boolean"))
 
 
-def _groups(vertices: DataFrame, tested: DataFrame) -> DataFrame:
+def _groups(tested: DataFrame) -> DataFrame:
     """``(id, group)`` for the ids with a link so far."""
     links = tested.where("linked").select(F.col("a").alias("to_id"), F.col("b").alias("from_id"))
     return weakly_connected_components(links).select(
@@ -155,51 +143,96 @@ def _groups(vertices: DataFrame, tested: DataFrame) -> DataFrame:
     )
 
 
-def _regrouped(members: DataFrame, tested: DataFrame) -> DataFrame:
-    groups = _groups(members, tested)
-    return (
-        members.select("key", "id", "size")
-        .join(groups.hint("rebalance"), "id", "left")
-        .withColumn("group", F.coalesce("group", "id"))
-    )
-
+def _neighbourhoods(members: DataFrame, tested: DataFrame) -> DataFrame:
+    """``(hub, id, group, asks)``: who may still have a link to another group.
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of one bucket that lie in different groups and whose sizes allow a link."""
-    one = members.select("key", F.col("id").alias("a"), F.col("group").alias("ga"), F.col("size").alias("na"))
-    other = members.select("key", F.col("id").alias("b"), F.col("group").alias("gb"), F.col("size").alias("nb"))
-    fits = (100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb")) & (F.col("a") < F.col("b"))
-    return one.join(other, "key").where((F.col("ga") != F.col("gb")) & fits).select("a", "b").distinct()
+    The hub of a bucket is its group with the smallest label. Its neighbourhood holds every
+    member of the buckets that it is hub of; those of other groups ask for links.
+    """
+    grouped = (
+        members.join(_groups(tested).hint("rebalance"), "id", "left")
+        .select("key", "id", F.coalesce("group", "id").alias("group"))
+    )
+    # Both members of a bucket of two have been compared already.
+    buckets = grouped.groupBy("key").agg(
+        F.min("group").alias("hub"), F.max("group").alias("high"), F.count("*").alias("n")
+    )
+    open_ = buckets.where("hub != high and n > 2").select("key", "hub")
+    near = grouped.join(open_.hint("rebalance"), "key").select("hub", "id", "group").distinct()
+    return near.withColumn("asks", F.col("group") != F.col("hub"))
+
+
+class _Block:
+    """The sets of one block of a neighbourhood, indexed by shingle."""
+
+    def __init__(self):
+        self.ids, self.groups, self.sets = [], [], []
+        self.values = None
+
+    def add(self, doc: int, group: int, own: np.ndarray) -> None:
+        self.ids.append(doc)
+        self.groups.append(group)
+        self.sets.append(own)
+
+    def links(self, group: int, own: np.ndarray) -> list[int]:
+        """One linked id of each other group that has any."""
+        if self.values is None:
+            self.sizes = np.array([len(s) for s in self.sets])
+            values = np.concatenate(self.sets)
+            order = np.argsort(values, kind="stable")
+            self.values, self.owners = values[order], np.repeat(np.arange(len(self.sets)), self.sizes)[order]
+            self.sets = []
+        low, high = np.searchsorted(self.values, own), np.searchsorted(self.values, own, "right")
+        count = high - low
+        at = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
+        common = np.bincount(self.owners[at], minlength=len(self.ids))
+        linked = np.flatnonzero(100 * common >= PERCENT * (self.sizes + len(own) - common))
+        return list({self.groups[i]: self.ids[i] for i in linked if self.groups[i] != group}.values())
+
+
+def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of those who ask, from rows sorted by hub and block, with the block's own rows first."""
+    hashes, place, block = WordHashes(), None, _Block()
+    for batch in batches:
+        hubs, blocks, asks, ids, groups = (batch.column(i).to_pylist() for i in range(5))
+        texts, found = as_bytes(batch.column(5)), []
+        for a, b in chunks(texts):
+            for i, own in enumerate(shingle_sets(texts[a:b], hashes), a):
+                if (hubs[i], blocks[i]) != place:
+                    place, block = (hubs[i], blocks[i]), _Block()
+                if not asks[i]:
+                    block.add(ids[i], groups[i], own)
+                elif block.ids:
+                    found += [(min(ids[i], other), max(ids[i], other)) for other in block.links(groups[i], own)]
+        columns = [pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([True] * len(found), pa.bool_())], names=["a", "b", "linked"])
+
+
+def _remaining_links(near: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(a, b, linked)`` for links between groups, from comparing each who asks with its neighbourhood."""
+    sizes = near.groupBy("hub").agg(
+        F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"), F.max("asks").alias("any")
+    )
+    sized = near.join(sizes.where("any").drop("any").hint("rebalance"), "hub")
+    own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    indexed = sized.select("hub", own_block.alias("block"), F.lit(False).alias("asks"), "id", "group")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asking = sized.where("asks").select("hub", every.alias("block"), "asks", "id", "group")
+    rows = indexed.unionByName(asking).join(texts, "id").select("hub", "block", "asks", "id", "group", "text")
+    ordered = rows.repartition("hub", "block").sortWithinPartitions("hub", "block", "asks")
+    return cut_lineage(ordered.mapInArrow(_search_blocks, "a long, b long, linked boolean"))
 
 
 def _links(vertices: DataFrame, docs: DataFrame) -> DataFrame:
     """Confirmed links ``(a, b)`` that join up every group of near copies."""
-    own = F.col("id").alias("group")
-    members = _with_first(
-        _table_keys(vertices).select("*", own, F.xxhash64("id").alias("rank")), "rank"
-    )
-    members = cut_lineage(members)
+    members, pairs = _first_pairs(_table_keys(vertices))
     ids = members.select("id").distinct()
     texts = cut_lineage(
         docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates()
     )
-    tested = _compare(_star(members), texts)
-
-    def untested(pairs: DataFrame) -> DataFrame:
-        return pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-
-    links = tested.where("linked")
-    degrees = (
-        links.select(F.explode(F.array("a", "b")).alias("id"))
-        .groupBy("id")
-        .agg((-F.count("*")).alias("rank"))
-    )
-    ranked = _regrouped(members, tested).join(degrees.hint("rebalance"), "id", "left")
-    open_ = cut_lineage(_with_first(ranked.fillna(0, ["rank"]), "rank"))
-    tested = tested.unionByName(_compare(untested(_star(open_)), texts))
-    rest = cut_lineage(_with_first(_regrouped(open_, tested).withColumn("rank", F.lit(0)), "rank"))
-    tested = tested.unionByName(_compare(untested(_open_pairs(rest)), texts))
-    return tested.where("linked").select("a", "b")
+    tested = _compare(pairs, texts)
+    near = cut_lineage(_neighbourhoods(members, tested))
+    return tested.unionByName(_remaining_links(near, texts)).where("linked").select("a", "b")
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -213,7 +246,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     signed = cut_lineage(map_column(own, "text", fields, _start_signatures).drop("text"))
     filled = signed.where("doc_id is not null and digest is not null")
     vertices = filled.groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("n_shingles").alias("size")
+        F.min("doc_id").alias("id"), F.first("keys").alias("keys")
     )
     copies = (
         filled.select("doc_id", "digest")
@@ -221,7 +254,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         .where(F.col("doc_id") != F.col("id"))
         .select(F.col("id").alias("to_id"), F.col("doc_id").alias("from_id"))
     )
-    links = _links(vertices.select("id", "keys", "size"), own).toDF("to_id", "from_id")
+    links = _links(vertices.select("id", "keys"), own).toDF("to_id", "from_id")
     groups = weakly_connected_components(links.unionByName(copies)).toDF("doc_id", "component")
     component = F.coalesce("component", "doc_id")
     return signed.join(groups, "doc_id", "left").select(
