@@ -31,6 +31,12 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, int(starts[-1])), starts
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending. Sorting is many times faster here than numpy's hash table."""
+    ordered = np.sort(values)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)]]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """The 64-bit values with every input bit spread over all output bits."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

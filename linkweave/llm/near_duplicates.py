@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from linkweave.llm.columns import as_bytes, brought_back, chunks, map_column, pick, set_aside
-from linkweave.llm.hashing import WordHashes, mixed
+from linkweave.llm.hashing import WordHashes, distinct, mixed
 from linkweave.operators.components import weakly_connected_components
 from linkweave.session import cut_lineage
 
@@ -54,7 +54,7 @@ def shingle_sets(texts: list[bytes], hashes: WordHashes, width: int = 2) -> list
         joined = np.zeros(max(0, len(own) - span + 1) if span else 0, np.uint64)
         for i in range(span):
             joined = mixed(joined + own[i : i + len(joined)])
-        sets.append(np.unique(joined))
+        sets.append(distinct(joined))
     return sets
 
 

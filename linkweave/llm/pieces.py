@@ -30,13 +30,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkweave.llm.columns import map_column
+from linkweave.llm.columns import chunks, map_column
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-INDEX_CHARS = 500_000
-KEPT_WORDS = 300_000
-KEPT_PAIRS = 2_000_000
+TEXT_CHARS = 2_000_000  # encoded at a time
+INDEX_CHARS = 200_000
+KEPT_WORDS = 100_000
+KEPT_PAIRS = 300_000
 
 
 class PieceCodec:
@@ -167,8 +168,11 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
         def encode(column: pa.Array):
             texts = [t or "" for t in column.to_pylist()]
-            encoded = codec.encode(texts)
-            exact = [codec.decode(ids.tolist()) == t for ids, t in zip(encoded, texts, strict=True)]
+            encoded, exact = [], []
+            for a, b in chunks(texts, TEXT_CHARS):
+                made = codec.encode(texts[a:b])
+                encoded += made
+                exact += [codec.decode(ids.tolist()) == t for ids, t in zip(made, texts[a:b], strict=True)]
             return encoded, [len(ids) for ids in encoded], exact
 
         return encode

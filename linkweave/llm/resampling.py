@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.llm.columns import as_bytes, brought_back, chunks, map_column, pick, set_aside
-from linkweave.llm.hashing import WordHashes, kth_largest, mixed
+from linkweave.llm.hashing import WordHashes, distinct, kth_largest, mixed
 from linkweave.session import cut_lineage
 
 BITS = 18
@@ -52,7 +52,7 @@ def _grams(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarr
 
     def once(values: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         low = np.uint64(40)
-        both = np.unique((docs.astype(np.uint64) << low) | (mixed(values) >> np.uint64(24)))
+        both = distinct((docs.astype(np.uint64) << low) | (mixed(values) >> np.uint64(24)))
         return both & np.uint64((1 << 40) - 1), (both >> low).astype(np.int64)
 
     grams, of_grams = once(np.concatenate([words, pairs[in_two]]), np.concatenate([of, of[:-1][in_two]]))
