@@ -15,16 +15,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A single-quoted MySQL string; inside it a backslash escapes the next character.
-QUOTED = r"'(?:[^'\\]++|\\.)*+'"
-
-# One value tuple, anchored to the end of the previous tuple: optional comma,
-# then parentheses around unquoted text and quoted strings.
-TUPLE = r"\G\s*+,?\s*+\((?:[^'()]++|" + QUOTED + r")*+\)"
-
-# One field of a tuple, anchored to the previous field: adjacent quoted strings
-# (MySQL reads 'a''b' as a'b) or unquoted text up to the next comma.
-FIELD = r"\G(?:^|,)((?:" + QUOTED + r")++|[^,']*+)"
+# A single-quoted MySQL string; inside it a backslash escapes the next character,
+# whatever it is: "." would stop at line separators such as U+2028.
+QUOTED = r"'(?:[^'\\]++|\\[\s\S])*+'"
+
+# One value tuple, anchored to the end of the previous tuple. A closing parenthesis
+# ends it only before the next tuple or the end of the statement, so a value with
+# parentheses of its own spoils its tuple and not those after it.
+TUPLE = (
+    r"\G\s*+,?\s*+\((?:[^')]++|" + QUOTED + r"|\)(?!\s*+(?:,\s*+\(|;?\s*+$)))*+\)"
+)
+
+# One field of a tuple body with a comma put before it: any mix of quoted and
+# unquoted text up to the next comma.
+FIELD = r"\G,((?:[^',]++|" + QUOTED + r")*+)"
+
+# What a field may be besides NULL: a number, or quoted strings side by side
+# (MySQL reads 'a''b' as a'b).
+NUMBER = r"^[+-]?(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?$"
+STRING = "^(?:" + QUOTED + ")++$"
 
 # The start of a tuple that the end of the line cut off.
 CUT_TUPLE = r"^\s*+,?\s*+\("
@@ -62,7 +71,7 @@ def has_cut_tuple(values: Column, matches: Column) -> Column:
 
 def split_fields(body: Column) -> Column:
     """The raw fields of a tuple body, split at commas outside quotes."""
-    return F.regexp_extract_all(body, F.lit(FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(FIELD), 1)
 
 
 def fields_cover(body: Column, fields: Column) -> Column:
@@ -92,7 +101,8 @@ def decode_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     """Decode one raw field to ``data_type``; return (value, fits).
 
     A bare ``NULL`` is null and fits any column; the quoted text ``'NULL'`` is the
-    string ``NULL``. Numbers must cast exactly, or the field does not fit.
+    string ``NULL``. Any other bare text must be a number. Numbers must cast exactly, or
+    the field does not fit.
     """
     is_null = raw == "NULL"
     quoted = raw.startswith("'")
@@ -103,9 +113,9 @@ def decode_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     text = F.when(quoted & plain, inner).when(quoted, unescape(inner)).otherwise(raw)
     if isinstance(data_type, T.StringType):
         value = F.when(is_null, F.lit(None).cast("string")).otherwise(text)
-        fits = F.lit(True)
+        fits = is_null | raw.rlike(NUMBER) | raw.rlike(STRING)
     else:
         cast = text.try_cast(data_type)
         value = F.when(is_null, F.lit(None).cast(data_type)).otherwise(cast)
-        fits = is_null | cast.isNotNull()
+        fits = is_null | (cast.isNotNull() & (raw.rlike(NUMBER) | raw.rlike(STRING)))
     return value, fits

@@ -46,13 +46,13 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _normalized(both.where(F.col("v") > F.col("u")).join(low, "u"), "v", "m")
+    return _normalized(both.where(F.col("v") > F.col("u")).join(low.hint("rebalance"), "u"), "v", "m")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     up = e.select(F.col("b").alias("u"), F.col("a").alias("v"))
     low = up.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = up.join(low, "u").select("v", "m")
+    spokes = up.join(low.hint("rebalance"), "u").select("v", "m")
     centers = low.select(F.col("u").alias("v"), "m")
     return _normalized(spokes.unionByName(centers), "v", "m")
 

@@ -118,7 +118,7 @@ def link_resolution_rate(page: DataFrame, redirect: DataFrame, pagelinks: DataFr
     lookup = resolve.title_lookup(resolve.title_map(page, redirect)).withColumnRenamed(
         "title", "pl_title"
     )
-    joined = skew.split_lookup_join(resolve.links_main(pagelinks), lookup, "pl_title", "left")
+    joined = skew.lookup_join(resolve.links_main(pagelinks), lookup, "pl_title", "left")
     counts = joined.agg(F.count("*").alias("links"), F.count("page_id").alias("resolved"))
     return counts.select(
         "links", "resolved", F.try_divide(F.col("resolved").cast("double"), F.col("links")).alias("rate")
@@ -137,12 +137,12 @@ def edges_titled(page: DataFrame, redirect: DataFrame, pagelinks: DataFrame) ->
         .join(titles, "page_id", "left")
         .withColumnRenamed("title", "pl_title")
     )
-    linked = skew.split_lookup_join(resolve.links_main(pagelinks), lookup, "pl_title").select(
+    linked = skew.lookup_join(resolve.links_main(pagelinks), lookup, "pl_title").select(
         F.col("pl_from").alias("from_id"), F.col("page_id").alias("to_id"), "to_title"
     )
     sources = page.select(F.col("page_id").alias("from_id"), F.col("page_title").alias("from_title"))
     # One source page may hold a large share of all edges; split it out as well.
-    return skew.split_lookup_join(linked, sources, "from_id", "left").select(
+    return skew.lookup_join(linked, sources, "from_id", "left").select(
         "from_id", "from_title", "to_id", "to_title"
     )
 

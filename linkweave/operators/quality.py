@@ -18,7 +18,7 @@ def redirect_resolution_rate(page: DataFrame, redirect: DataFrame) -> DataFrame:
     direct = resolve.direct_ids_by_title(page).select(
         F.col("title").alias("rd_title"), F.col("page_id").alias("target_id")
     )
-    joined = resolve.redirect_targets(page, redirect).join(direct, "rd_title", "left")
+    joined = resolve.redirect_targets(page, redirect).join(direct.hint("rebalance"), "rd_title", "left")
     counts = joined.agg(
         F.count("*").alias("redirect_pages"), F.count("target_id").alias("resolved")
     )
@@ -35,7 +35,7 @@ def broken_redirects(page: DataFrame, redirect: DataFrame) -> DataFrame:
     return (
         resolve.redirect_targets(page, redirect)
         .where(F.col("rd_title").isNotNull())
-        .join(content_titles, "rd_title", "left_anti")
+        .join(content_titles.hint("rebalance"), "rd_title", "left_anti")
         .select("page_id", "title", "rd_title")
     )
 
@@ -51,8 +51,8 @@ def double_redirects(page: DataFrame, redirect: DataFrame) -> DataFrame:
     return (
         resolve.redirect_targets(page, redirect)
         .where(F.col("rd_title").isNotNull())
-        .join(direct_titles, "rd_title", "left_anti")
-        .join(redirect_ids, "rd_title")
+        .join(direct_titles.hint("rebalance"), "rd_title", "left_anti")
+        .join(redirect_ids.hint("rebalance"), "rd_title")
         .select("page_id", "title", "rd_title", "next_id")
     )
 

@@ -139,8 +139,8 @@ def redirect_resolved(
     direct = direct_ids_by_title(page, scope).select(
         *_cols(scope), F.col("title").alias("rd_title"), F.col("page_id").alias("target_id")
     )
-    # Many aliases may name one popular title; its rows join by bounded broadcast.
-    return skew.split_lookup_join(targets, direct, s + ["rd_title"]).select(
+    # Many aliases may name one popular title.
+    return skew.lookup_join(targets, direct, s + ["rd_title"]).select(
         *_cols(scope, "title"), F.col("target_id").alias("page_id")
     )
 
@@ -162,13 +162,12 @@ def resolve_links(
 
     ``links`` holds ``(pl_title, pl_from)``; ``titles`` is a title map. Unknown and
     null titles drop without error; the source id passes through unchecked. The
-    reduced lookup has one row per title, so this is a many-to-one join. Titles
-    that carry a large share of all links join against a broadcast of their few
-    lookup rows, the rest by shuffle (see :mod:`linkweave.operators.skew`).
+    reduced lookup has one row per title, so this is a many-to-one join,
+    and Spark splits the links of a popular title over several tasks.
     """
     s = _scope(scope)
     lookup = title_lookup(titles, scope).withColumnRenamed("title", "pl_title")
-    return skew.split_lookup_join(links, lookup, s + ["pl_title"]).select(
+    return skew.lookup_join(links, lookup, s + ["pl_title"]).select(
         *_cols(scope), F.col("page_id").alias("to_id"), F.col("pl_from").alias("from_id")
     )
 

@@ -1,14 +1,9 @@
-"""Many-to-one joins that stay balanced when a few keys carry most of the rows.
+"""Joins and counts that stay balanced when a few keys carry most of the rows.
 
-A sort-merge join sends all rows of one key to one task. If one link target took a
-third of all links, that task would receive a third of the table. The join here
-first counts rows per key; the per-key counts combine map-side, so the count
-itself is balanced. A key is *hot* when it alone holds at least a quarter of an
-average partition. The counts add up to the row total, so at most
-``4 * partitions`` keys can be hot: the lookup rows of the hot keys have a size
-bound fixed by the partition count, never by the data, and are broadcast. Rows with
-hot keys join locally against that broadcast, and the other rows take the
-ordinary shuffle join, where no single key can dominate a partition.
+Many-to-one joins leave hot keys to adaptive execution, see :func:`lookup_join`. Stored
+arcs, which are bucketed once and joined often, keep hot sources apart by a count: a key is
+*hot* when it alone holds at least a quarter of an average partition. The counts add up to
+the row total, so at most ``4 * partitions`` keys can be hot, however large the data.
 """
 
 from __future__ import annotations
@@ -49,27 +44,13 @@ def hot_keys(
     return cut_lineage(counts.where(F.col("_rows") >= limit).select(*cols))
 
 
-def split_lookup_join(
-    big: DataFrame,
-    lookup: DataFrame,
-    keys: str | Sequence[str],
-    how: str = "inner",
-    partitions: int | None = None,
+def lookup_join(
+    big: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``big`` with ``lookup`` (unique on ``keys``), ``inner`` or ``left``.
+    """Join ``big`` with ``lookup`` (unique on ``keys``) so that Spark can split a hot key.
 
-    Rows with hot keys join against the broadcast hot part of the lookup; the rest
-    join by shuffle. The union has exactly the rows of the plain join.
+    Adaptive execution splits the large partitions of a join, but not where one side comes
+    straight from an aggregation, as a lookup does. The hint puts a shuffle of its own
+    under the lookup, which leaves the join's sides free to be split.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("split_lookup_join supports inner and left joins")
-    cols = _key_list(keys)
-    hot = hot_keys(big, cols, partitions)
-    if hot.isEmpty():
-        return big.join(lookup, cols, how)
-    hot_lookup = lookup.join(F.broadcast(hot), cols, "left_semi")
-    hot_rows = big.join(F.broadcast(hot), cols, "left_semi")
-    cold_rows = big.join(F.broadcast(hot), cols, "left_anti")
-    joined_hot = hot_rows.join(F.broadcast(hot_lookup), cols, how)
-    joined_cold = cold_rows.join(lookup, cols, how)
-    return joined_hot.unionByName(joined_cold)
+    return big.join(lookup.hint("rebalance"), _key_list(keys), how)

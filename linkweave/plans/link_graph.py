@@ -80,34 +80,34 @@ class LinkGraphJob:
     def _table(self, table: str) -> str:
         return self.stages.run(table, lambda p: ingest_table(self.dump_lines, table, p))
 
+    def _redirect_resolved(self, path: str) -> None:
+        page = read_rows(self.spark, self.paths["page"], "page")
+        redirect = read_rows(self.spark, self.paths["redirect"], "redirect")
+        resolved = resolve.redirect_resolved(page, redirect, WIKI)
+        resolved.write.mode("errorifexists").partitionBy("wiki").parquet(path)
+
+    def _title_map(self, path: str) -> None:
+        page = read_rows(self.spark, self.paths["page"], "page")
+        resolved = self.spark.read.parquet(self.paths["redirect_resolved"])
+        titles = resolve.page_direct(page, WIKI).unionByName(resolved.select("wiki", "title", "page_id"))
+        write_title_map(titles, path)
+
+    def _edges(self, path: str) -> None:
+        links = resolve.links_main(read_rows(self.spark, self.paths["pagelinks"], "pagelinks"), WIKI)
+        titles = self.spark.read.parquet(self.paths["title_map"]).select("wiki", "title", "page_id")
+        edge_rows = resolve.resolve_links(links, titles, WIKI)
+        edge_rows.write.mode("errorifexists").partitionBy("wiki").parquet(path)
+
     def run(self, until: str | None = None) -> dict[str, str]:
         if until is not None and until not in STAGE_ORDER:
             raise ValueError(f"unknown stage {until!r}; stages are {STAGE_ORDER}")
-        spark = self.spark
+        # Nothing is read or planned for a stage that is finished.
+        builders = {
+            "redirect_resolved": self._redirect_resolved, "title_map": self._title_map, "edges": self._edges,
+        }
         for name in STAGE_ORDER:
-            if name in ("page", "redirect", "pagelinks"):
-                self.paths[name] = self._table(name)
-            elif name == "redirect_resolved":
-                page = read_rows(spark, self.paths["page"], "page")
-                redirect = read_rows(spark, self.paths["redirect"], "redirect")
-                resolved = resolve.redirect_resolved(page, redirect, WIKI)
-                self.paths[name] = self.stages.run(
-                    name, lambda p: resolved.write.mode("errorifexists").partitionBy("wiki").parquet(p)
-                )
-            elif name == "title_map":
-                page = read_rows(spark, self.paths["page"], "page")
-                resolved = spark.read.parquet(self.paths["redirect_resolved"]).select(
-                    "wiki", "title", "page_id"
-                )
-                titles = resolve.page_direct(page, WIKI).unionByName(resolved)
-                self.paths[name] = self.stages.run(name, lambda p: write_title_map(titles, p))
-            elif name == "edges":
-                links = resolve.links_main(read_rows(spark, self.paths["pagelinks"], "pagelinks"), WIKI)
-                titles = spark.read.parquet(self.paths["title_map"]).select("wiki", "title", "page_id")
-                edge_rows = resolve.resolve_links(links, titles, WIKI)
-                self.paths[name] = self.stages.run(
-                    name, lambda p: edge_rows.write.mode("errorifexists").partitionBy("wiki").parquet(p)
-                )
+            build = builders.get(name)
+            self.paths[name] = self.stages.run(name, build) if build else self._table(name)
             if name == until:
                 break
         return dict(self.paths)

@@ -1,6 +1,7 @@
 """MySQL dump files as DataFrames: scan, split statements into tuples, decode tuples.
 
-A dump is named ``<wiki>-<yyyymmdd>-<table>.sql.gz`` and held either as raw gzip
+A dump is named ``<wiki>-<date>-<table>.sql.gz``, with a date such as ``20190301`` or
+``latest``, and held either as raw gzip
 text (read with :func:`read_dump_files`) or as a table of lines with columns
 ``dump_file``, ``line_no`` and ``line``. Only lines starting with ``INSERT INTO``
 carry data. Each such line holds many tuples; they are split with one anchored
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from linkweave import schemas
 from linkweave.functions import mysql
 
-FILE_NAME = r"^(.+)-([0-9]{8})-([A-Za-z_]+)\.sql\.gz$"
+FILE_NAME = r"^(.+)-([0-9A-Za-z]+)-([A-Za-z_]+)\.sql\.gz$"
 
 INCOMPLETE = "incomplete"
 FIELD_COUNT = "field_count"

@@ -17,13 +17,15 @@ from pyspark.sql import types as T
 from linkweave import session
 
 # CSV options that read back exactly what was written: quotes are doubled rather
-# than backslash-escaped, spaces are kept, a null is written as \N, and an empty
-# string as "" so that it stays empty.
+# than backslash-escaped, spaces are kept, a null is written as <null>, which no page
+# title can hold, and an empty string as "" so that it stays empty. Lines end with \n on
+# both sides, so a carriage return in the first row isn't taken for the line's end.
 CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "<null>",
+    "lineSep": "\n",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

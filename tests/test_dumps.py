@@ -173,3 +173,18 @@ def test_dump_scan_fails_on_missing_file(spark, sf001):
     wiki, date, table = dumpref.NAME.match(first).groups()
     got = dumps.dump_scan(lines, wiki, date, table)
     assert got.count() == lines.where(F.col("dump_file") == first).count()
+
+
+def test_odd_tuples_spoil_only_themselves(spark):
+    # Made-up tuples for the test, each odd in one way; every second one is plain.
+    tuples = [
+        "(7,0,(1),0)", "(8,0,'after parentheses',0)", "(9,0,'a\\\u2028b',0)", "(10,0,'after a line separator',0)",
+        "(,0,'x',0)", "(11, 0, 'spaced', 0)", "(12,0,bare,0)", "(13,0,'f(a),(b)',0)", "(14,0,'x',0,5)", "(15,0,'last',0)",
+    ]
+    line = "INSERT INTO `pagelinks` VALUES " + ",".join(tuples) + ";"
+    lines = spark.createDataFrame([("a-latest-pagelinks.sql.gz", 1, line)], "dump_file string, line_no long, line string")
+    assert [r["tuple"] for r in dumps.dump_to_rows(lines).orderBy("tuple_no").collect()] == [t[1:-1] for t in tuples]
+    kept = {r["pl_from"]: r["pl_title"] for r in dumps.dump_link_rows(lines).collect()}
+    assert kept == {8: "after parentheses", 9: "a\u2028b", 10: "after a line separator", 13: "f(a),(b)", 15: "last"}
+    reasons = {r["tuple_no"]: r["reason"] for r in dumps.dump_quarantine(lines).collect()}
+    assert reasons == {1: "bad_value", 5: "bad_value", 6: "bad_value", 7: "bad_value", 9: "field_count"}

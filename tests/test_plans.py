@@ -52,6 +52,6 @@ def test_dump_decoding_stays_in_the_jvm(spark, sf001):
     assert "Generate" in text and not any(node in text for node in PYTHON_NODES)
 
 
-def test_hot_titles_join_by_bounded_broadcast(spark, sf001):
+def test_edges_read_the_links_once(spark, sf001):
     text = plan_text(catalog.edges(spark, sf001))
-    assert "BroadcastHashJoin" in text
+    assert text.count("pl_from_namespace:int") == 1 or text.count("pagelinks.parquet") == 1

@@ -1,4 +1,4 @@
-"""The hot-key split join gives exactly the rows of the plain join."""
+"""Hot keys are split over tasks, and joins keep exactly the rows of the plain join."""
 
 from __future__ import annotations
 
@@ -6,22 +6,30 @@ from pyspark.sql import functions as F
 
 from linkweave.operators import skew
 
-from conftest import assert_same_bag
 
-
-def test_split_join_equals_plain_join(spark):
-    # Made-up rows for the test: one key takes most rows, some keys miss, some are null.
-    big = spark.createDataFrame(
-        [("hot", i) for i in range(3000)] + [(f"k{i % 50}", i) for i in range(500)] + [(None, 1), ("miss", 2)],
-        "k string, v long",
-    )
-    lookup = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 10) for i in range(40)], "k string, id long")
-    hot = skew.hot_keys(big, "k", partitions=8)
-    assert [r.k for r in hot.collect()] == ["hot"]
-    for how in ("inner", "left"):
-        want = big.join(lookup, "k", how).collect()
-        got = skew.split_lookup_join(big, lookup, "k", how, partitions=8).collect()
-        assert_same_bag(got, want)
+def test_hot_key_is_split_over_tasks(spark):
+    # Made-up rows for the test: one title takes nearly all links.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = F.col("id")
+        big = spark.range(0, 400_000, 1, 8).select(F.when(n % 50 > 0, "hot").otherwise(F.concat(F.lit("k"), n % 7)).alias("k"), n.alias("v"))
+        lookup = spark.range(0, 1000).select(F.when(F.col("id") == 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id"))).alias("k"), "id").groupBy("k").agg(F.min("id").alias("id"))
+        for how in ("inner", "left"):
+            joined = skew.lookup_join(big, lookup, "k", how)
+            assert joined.select(F.sum(F.hash("k", "v", "id"))).first() == big.join(lookup, "k", how).select(F.sum(F.hash("k", "v", "id"))).first()
+            joined.collect()
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_hot_key_count_is_bounded(spark):

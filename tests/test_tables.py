@@ -73,7 +73,7 @@ def test_key_value_split_rules(spark):
 
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Made-up titles for the test.
-    rows = [("a,b", 1), ('say "hi"', 2), ("back\\slash", 3), ("  padded  ", 4), ("NULL", 5),
+    rows = [("carriage\rreturn", 0), ("\\N", 11), ("a,b", 1), ('say "hi"', 2), ("back\\slash", 3), ("  padded  ", 4), ("NULL", 5),
             ("", 6), (None, 7), ("東京_é", 8), ("two\nlines", 9), ("'quoted'", 10)]
     df = spark.createDataFrame(rows, "title string, page_id long")
     path = os.path.join(tempfile.mkdtemp(prefix="linkweave-csv-"), "out")
