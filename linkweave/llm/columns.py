@@ -96,7 +96,7 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def chunks(texts: Sequence[bytes | str], limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def chunks(texts: Sequence[bytes | str], limit: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``limit`` bytes or characters, so that working memory follows the limit, not the batch."""
     start, size = 0, 0
     for i, text in enumerate(texts):

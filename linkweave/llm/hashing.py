@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 class WordHashes(dict):
     """64-bit hash of each word; common words are remembered, up to ``limit`` of them."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 100_000):
         super().__init__()
         self.limit = limit
 

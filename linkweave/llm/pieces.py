@@ -31,13 +31,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkweave.llm.columns import chunks, map_column
+from linkweave.llm.hashing import mixed
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 TEXT_CHARS = 2_000_000  # encoded at a time
-INDEX_CHARS = 200_000
-KEPT_WORDS = 100_000
-KEPT_PAIRS = 300_000
+INDEX_CHARS = 400_000
+KEPT_WORDS = 200_000
+PAIR_SLOTS = 1 << 21  # for the latest pairs of pieces looked at
 
 
 class PieceCodec:
@@ -54,9 +55,13 @@ class PieceCodec:
         self.scores = {p: vocabulary[i][1] for p, i in self.ids.items()}
         self.width = max(map(len, self.ids))
         self.sorted_pieces = np.array(sorted(self.ids))
+        self.past_pieces = np.char.add(self.sorted_pieces, "\U0010ffff")
+        self.sorted_ids = np.array([self.ids[p] for p in self.sorted_pieces.tolist()])
+        self.sizes = np.array([len(p) for p in self.pieces])
         self.raw = [bytes([int(m[1], 16)]) if m else p.replace(SPACE, " ").encode() for p, m in zip(self.pieces, as_byte)]
-        self.words: dict[str, list[int]] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.words: dict[str, bytes] = {}  # the ids as packed 32-bit integers
+        self.pairs = np.full(PAIR_SLOTS, -1)
+        self.follows = np.zeros(PAIR_SLOTS, bool)
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging: the best-scored neighbours first, from the left."""
@@ -70,58 +75,94 @@ class PieceCodec:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def _can_follow(self, last: str, piece: str) -> bool:
-        known = self.follows.get((last, piece))
-        if known is None:
-            if len(self.follows) >= KEPT_PAIRS:
-                self.follows.clear()
-            known = self._merged(last + piece) == ([last, piece] if last else [piece])
-            self.follows[last, piece] = known
-        return known
-
-    def _edges(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ends and lengths of all occurrences of pieces, by end and then from the longest."""
-        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    def _text(self, piece: int) -> str:
+        """A piece's text; numbers from the vocabulary's size on stand for single characters."""
+        if piece < 0:
+            return ""
+        return self.pieces[piece] if piece < len(self.pieces) else chr(piece - len(self.pieces))
+
+    def _can_follow(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether merging the text of both gives these two again, for each pair."""
+        pairs = ((last + 1) << 24) | piece
+        slots = (mixed(pairs.astype(np.uint64)) & np.uint64(PAIR_SLOTS - 1)).astype(np.int64)
+        known = self.pairs[slots] == pairs
+        follows = self.follows[slots]
+        if not known.all():
+            new, at = np.unique(pairs[~known], return_inverse=True)
+            made = np.zeros(len(new), bool)
+            for i, pair in enumerate(new.tolist()):
+                one, other = self._text((pair >> 24) - 1), self._text(pair & 0xFFFFFF)
+                made[i] = self._merged(one + other) == ([one, other] if one else [other])
+            follows[~known] = made[at]
+            self.pairs[slots[~known]], self.follows[slots[~known]] = pairs[~known], made[at]
+        return follows
+
+    def _edges(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ends and pieces of all occurrences of pieces, by end and then from the longest."""
         padded = np.concatenate([points, np.zeros(self.width, np.uint32)])
         windows = np.lib.stride_tricks.sliding_window_view(padded, self.width)[: len(points)]
         suffixes = np.ascontiguousarray(windows).view(f"<U{self.width}").ravel()
         order = np.argsort(suffixes)
         suffixes = suffixes[order]
         low = np.searchsorted(suffixes, self.sorted_pieces)
-        high = np.searchsorted(suffixes, np.char.add(self.sorted_pieces, "\U0010ffff"))
-        count = high - low
+        count = np.searchsorted(suffixes, self.past_pieces) - low
         at = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-        lengths = np.repeat(np.char.str_len(self.sorted_pieces), count)
-        ends = order[at] + lengths
-        by_end = np.lexsort((-lengths, ends))
-        return ends[by_end], lengths[by_end]
-
-    def _encode_words(self, words: Sequence[str]) -> list[list[int]]:
-        """Pieces of each word, from one suffix index over all of them."""
-        text = "\0".join(words)
-        ends, lengths = self._edges(text)
-        first = np.searchsorted(ends, np.arange(len(text) + 2)).tolist()
-        lengths = lengths.tolist()
-        encoded, start = [], 0
-        for word in words:
-            last = [""]  # the last piece of the word's encoding up to each position
-            for end in range(1, len(word) + 1):
-                chosen = word[end - 1]  # a character without a piece stands for itself
-                for length in lengths[first[start + end] : first[start + end + 1]]:
-                    if length <= end and self._can_follow(last[end - length], word[end - length : end]):
-                        chosen = word[end - length : end]
-                        break
-                last.append(chosen)
-            pieces, end = [], len(word)
-            while end:
-                piece = last[end]
-                known = self.ids.get(piece)
-                pieces += [known] if known is not None else [self.byte_ids[b] for b in reversed(piece.encode())]
-                end -= len(piece)
-            encoded.append(pieces[::-1])
-            start += len(word) + 1
+        pieces = np.repeat(self.sorted_ids, count)
+        ends = order[at] + self.sizes[pieces]
+        by_end = np.lexsort((-self.sizes[pieces], ends))
+        return ends[by_end], pieces[by_end]
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        """Packed piece ids of each word, from one suffix index over all of them.
+
+        Edges are relaxed for all words at once: first those that end at every word's first
+        character, then at its second, and so on.
+        """
+        points = np.frombuffer("\0".join(words).encode("utf-32-le"), np.uint32)
+        ends, pieces = self._edges(points)
+        first = np.searchsorted(ends, np.arange(len(points) + 2))
+        lengths = np.array([len(w) for w in words])
+        starts = np.cumsum(lengths + 1) - lengths - 1
+        n = len(self.pieces)
+        last = np.full(len(points) + 1, -1)  # the last piece of a word's encoding up to each position
+        size_of = lambda piece: np.where(piece < n, self.sizes[np.minimum(piece, n - 1)], 1)
+        by_length = np.argsort(-lengths, kind="stable")
+        longest_first = -lengths[by_length]
+        for end in range(1, int(lengths.max()) + 1):
+            here = starts[by_length[: np.searchsorted(longest_first, -end, "right")]] + end
+            last[here] = n + points[here - 1].astype(np.int64)  # a character without a piece stands for itself
+            edge, stop = first[here], first[here + 1]
+            begin = here - end
+            while len(here):
+                more = edge < stop
+                here, edge, stop, begin = here[more], edge[more], stop[more], begin[more]
+                piece = pieces[edge]
+                before = here - self.sizes[piece]
+                fits = self._can_follow(np.where(before == begin, -1, last[before]), piece)
+                last[here[fits]] = piece[fits]
+                here, edge, stop, begin = here[~fits], edge[~fits] + 1, stop[~fits], begin[~fits]
+        used = np.zeros(len(points) + 1, bool)
+        at, begin = starts + lengths, starts
+        while len(at):
+            used[at] = True
+            at = at - size_of(last[at])
+            at, begin = at[at > begin], begin[at > begin]
+        places = np.flatnonzero(used)
+        chosen = last[places]
+        stops = np.searchsorted(places, starts + lengths, "right").tolist()
+        packed, encoded = chosen.astype(np.int32).tobytes(), []
+        unknown = np.logical_or.reduceat(chosen >= n, [0, *stops[:-1]]).tolist()
+        for a, b, odd in zip([0, *stops[:-1]], stops, unknown, strict=True):
+            encoded.append(self._with_bytes(chosen[a:b]) if odd else packed[4 * a : 4 * b])
         return encoded
 
+    def _with_bytes(self, chosen: np.ndarray) -> bytes:
+        """Packed ids, with the bytes of characters that have no piece."""
+        ids = []
+        for piece in chosen.tolist():
+            ids += [piece] if piece < len(self.pieces) else [self.byte_ids[b] for b in self._text(piece).encode()]
+        return np.array(ids, np.int32).tobytes()
+
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
@@ -135,10 +176,10 @@ class PieceCodec:
                 n += 1
             self.words.update(zip(new[:n], self._encode_words(new[:n]), strict=True))
             new = new[n:]
-        return [np.array([i for w in words for i in self.words[w]], np.int32) for words in split]
+        return [np.frombuffer(b"".join([self.words[w] for w in words]), np.int32) for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
-        return b"".join([self.raw[i] for i in ids]).decode(errors="replace")[1:]
+        return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
