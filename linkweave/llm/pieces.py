@@ -38,6 +38,7 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 TEXT_CHARS = 2_000_000  # encoded at a time
 INDEX_CHARS = 400_000
 KEPT_WORDS = 200_000
+NEVER = float("-inf")  # the score of text that is no piece
 PAIR_SLOTS = 1 << 21  # for the latest pairs of pieces looked at
 
 
@@ -65,14 +66,17 @@ class PieceCodec:
 
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging: the best-scored neighbours first, from the left."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) != NEVER:
             i = scores.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            part = parts[i] + parts.pop(i + 1)
+            parts[i] = part
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + part, NEVER)
+            if i < len(scores):
+                scores[i] = score(part + parts[i + 1], NEVER)
         return parts
 
     def _text(self, piece: int) -> str:
@@ -108,9 +112,10 @@ class PieceCodec:
         count = np.searchsorted(suffixes, self.past_pieces) - low
         at = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
         pieces = np.repeat(self.sorted_ids, count)
-        ends = order[at] + self.sizes[pieces]
-        by_end = np.lexsort((-self.sizes[pieces], ends))
-        return ends[by_end], pieces[by_end]
+        sizes = self.sizes[pieces]
+        # One number holds an edge's end, how far its piece is from the longest, and the piece.
+        edges = np.sort(((order[at] + sizes) * (self.width + 1) + self.width - sizes) << 24 | pieces)
+        return (edges >> 24) // (self.width + 1), edges & 0xFFFFFF
 
     def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         """Packed piece ids of each word, from one suffix index over all of them.
@@ -168,7 +173,7 @@ class PieceCodec:
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        new = list({w for words in split for w in words if w not in self.words})
+        new = list(set().union(*split) - self.words.keys())
         while new:
             size, n = 0, 0
             while n < len(new) and (n == 0 or size < INDEX_CHARS):
@@ -176,7 +181,7 @@ class PieceCodec:
                 n += 1
             self.words.update(zip(new[:n], self._encode_words(new[:n]), strict=True))
             new = new[n:]
-        return [np.frombuffer(b"".join([self.words[w] for w in words]), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace")[1:]
