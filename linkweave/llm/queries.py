@@ -57,8 +57,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its importance weight and whether the sample of good text keeps it."""
-    found = resampling.resample(_texts(spark, folder), _read(spark, folder, "labels"))
-    return found.select("doc_id", "n_grams", "log_weight", "sample_key", "kept")
+    return resampling.resample(_texts(spark, folder), _read(spark, folder, "labels"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

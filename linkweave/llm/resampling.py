@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.llm.columns import as_bytes, brought_back, chunks, map_column, pick, set_aside
@@ -177,41 +177,44 @@ def best_cut(scored: list[tuple[float, bool]], least_kept: float = 0.99) -> floa
     return float(cuts[np.argmax(np.where(kept_good >= least_kept, kept_good - kept_bad, -1))])
 
 
-def resample(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, seed: int = 0) -> DataFrame:
-    """``docs`` with ``n_grams``, ``log_weight``, ``sample_key`` and ``kept``.
+def _with_keys(docs: DataFrame, ratios: np.ndarray, seed: int) -> DataFrame:
+    """``docs`` with ``n_grams``, ``log_weight`` and ``sample_key``: the weight with Gumbel noise."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    noisy = docs.withColumn("sample_key", -F.log(-F.log(uniform)))
+    return add_log_weights(noisy, ratios).withColumn("sample_key", F.col("log_weight") + F.col("sample_key"))
 
-    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` (0 or 1)
-    and ``toxic`` (0 or 1).
-    """
+
+def _sample(
+    docs: DataFrame, labels: DataFrame, max_labels: int, seed: int
+) -> tuple[DataFrame, np.ndarray, Column]:
+    """The keys of all ``docs``, the ratios behind them, and the test that a sampled key passes."""
     sample = cut_lineage(label_sample(labels, max_labels))
-    inputs = pick(docs, "doc_id", "text")
-    ratios = fit(inputs, sample)
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    noise = -F.log(-F.log(uniform))
-    weights = cut_lineage(
-        add_log_weights(inputs.withColumn("noise", noise), ratios).select(
-            "doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("sample_key")
-        )
-    )
-    held_out = weights.join(F.broadcast(sample.where("not fits")), "doc_id").select("log_weight", "is_target")
+    ratios = fit(docs, sample)
+    keys = cut_lineage(_with_keys(docs, ratios, seed).select("doc_id", "n_grams", "log_weight", "sample_key"))
+    held_out = keys.join(F.broadcast(sample.where("not fits")), "doc_id").select("log_weight", "is_target")
     cut = best_cut([tuple(r) for r in held_out.limit(max_labels).collect()])
     lowest = None
     if cut is not None:
-        k = weights.where(F.col("log_weight") >= cut).count()
-        lowest = kth_largest(weights.select("sample_key"), k)
-    scored = add_log_weights(set_aside(docs, "doc_id", "text").withColumn("noise", noise), ratios)
-    key = F.col("log_weight") + F.col("noise")
-    found = scored.withColumn("sample_key", key).withColumn(
-        "kept", F.lit(True) if lowest is None else key >= lowest
-    )
-    results = ["n_grams", "log_weight", "sample_key", "kept"]
-    names = dict(zip(set_aside(docs, "doc_id", "text").columns, docs.columns, strict=True))
-    return found.select(
-        *[F.col(c).alias(n) for c, n in names.items() if n.lower() not in results], *results
-    )
+        k = keys.where(F.col("log_weight") >= cut).count()
+        lowest = kth_largest(keys.select("sample_key"), k)
+    return keys, ratios, F.lit(True) if lowest is None else F.col("sample_key") >= lowest
 
 
-def keep_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that resampling keeps, with the columns of ``docs``."""
-    hidden = set_aside(docs, "doc_id", "text")
-    return brought_back(resample(hidden, labels).where("kept"), docs, "doc_id", "text")
+def resample(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, seed: int = 0) -> DataFrame:
+    """``(doc_id, n_grams, log_weight, sample_key, kept)``, one row per row of ``docs``.
+
+    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` (0 or 1)
+    and ``toxic`` (0 or 1).
+    """
+    keys, _, is_kept = _sample(pick(docs, "doc_id", "text"), labels, max_labels, seed)
+    return keys.withColumn("kept", is_kept)
+
+
+def keep_quality(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, seed: int = 0) -> DataFrame:
+    """The documents that resampling keeps, with the columns of ``docs``.
+
+    Texts are weighed once more here, which is cheaper than to store or shuffle them.
+    """
+    _, ratios, is_kept = _sample(pick(docs, "doc_id", "text"), labels, max_labels, seed)
+    keyed = _with_keys(set_aside(docs, "doc_id", "text"), ratios, seed)
+    return brought_back(keyed.where(is_kept), docs, "doc_id", "text")
