@@ -56,12 +56,14 @@ def map_column(
     names: str | Sequence[str],
     fields: str,
     start: Callable[[], Callable[..., Sequence]],
+    keep_inputs: bool = True,
 ) -> DataFrame:
     """``df`` with result columns that Python computes from the named columns, batch by batch.
 
     ``fields`` declares the results as a DDL string. ``start`` runs once per task and
     returns the function from a batch's columns to one sequence per result. Rows keep
-    their number and all other columns.
+    their number and all other columns. Without ``keep_inputs`` the named columns are left
+    out, which saves sending long texts back from Python.
     """
     have = df.columns
     new = T.StructType.fromDDL(fields)
@@ -69,9 +71,10 @@ def map_column(
     at = [have.index(n) for n in ([names] if isinstance(names, str) else names)]
     numbered = df.toDF(*[f"_{i}" for i in range(len(have))])
     kinds = [to_arrow_type(f.dataType) for f in new]
-    out = [*numbered.columns, *[f"r{i}" for i in range(len(new))]]
+    kept = [i for i in range(len(have)) if keep_inputs or i not in at]
+    out = [*[f"_{i}" for i in kept], *[f"r{i}" for i in range(len(new))]]
     schema = T.StructType(
-        [*numbered.schema.fields, *[T.StructField(f"r{i}", f.dataType) for i, f in enumerate(new)]]
+        [*[numbered.schema[i] for i in kept], *[T.StructField(f"r{i}", f.dataType) for i, f in enumerate(new)]]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,11 +85,16 @@ def map_column(
                 x if isinstance(x, pa.Array) else pa.array(x, type=k)
                 for x, k in zip(made, kinds, strict=True)
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], names=out)
+            result = pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], *arrays], names=out)
+            del batch, made, arrays
+            yield result
+            del result
+            # Workers outlive their tasks and would keep the memory of the largest batch.
+            pa.default_memory_pool().release_unused()
 
     mapped = numbered.mapInArrow(run, schema)
     return mapped.select(
-        *[F.col(f"_{i}").alias(n) for i, n in enumerate(have) if n.lower() not in taken],
+        *[F.col(f"_{i}").alias(have[i]) for i in kept if have[i].lower() not in taken],
         *[F.col(f"r{i}").alias(n) for i, n in enumerate(new.names)],
     )
 

@@ -243,7 +243,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     own = pick(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), "text")
     fields = "n_shingles long, digest binary, keys array<long>"
-    signed = cut_lineage(map_column(own, "text", fields, _start_signatures).drop("text"))
+    signed = cut_lineage(map_column(own, "text", fields, _start_signatures, keep_inputs=False))
     filled = signed.where("doc_id is not null and digest is not null")
     vertices = filled.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("keys").alias("keys")

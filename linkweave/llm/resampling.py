@@ -83,6 +83,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[0] += np.bincount(cells, minlength=CELLS)
                 for kind in (1, 2):
                     counts[kind] += np.bincount(cells[kinds[a:b][of] == kind], minlength=CELLS)
+    pa.default_memory_pool().release_unused()
     used = np.flatnonzero(counts[0])
     yield pa.RecordBatch.from_pydict(
         {"cell": used, "raw": counts[0, used], "target": counts[1, used], "other": counts[2, used]}
@@ -137,8 +138,8 @@ def fit(docs: DataFrame, sample: DataFrame) -> np.ndarray:
     return log_ratios(*counts)
 
 
-def add_log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``docs`` with ``n_grams`` and ``log_weight``."""
+def add_log_weights(docs: DataFrame, ratios: np.ndarray, keep_text: bool = True) -> DataFrame:
+    """``docs`` with ``n_grams`` and ``log_weight``, and without their text if it isn't to be kept."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def start():
@@ -158,7 +159,7 @@ def add_log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
         return weigh
 
-    return map_column(docs, "text", "n_grams long, log_weight double", start)
+    return map_column(docs, "text", "n_grams long, log_weight double", start, keep_text)
 
 
 def best_cut(scored: list[tuple[float, bool]], least_kept: float = 0.99) -> float | None:
@@ -177,11 +178,11 @@ def best_cut(scored: list[tuple[float, bool]], least_kept: float = 0.99) -> floa
     return float(cuts[np.argmax(np.where(kept_good >= least_kept, kept_good - kept_bad, -1))])
 
 
-def _with_keys(docs: DataFrame, ratios: np.ndarray, seed: int) -> DataFrame:
+def _with_keys(docs: DataFrame, ratios: np.ndarray, seed: int, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_grams``, ``log_weight`` and ``sample_key``: the weight with Gumbel noise."""
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     noisy = docs.withColumn("sample_key", -F.log(-F.log(uniform)))
-    return add_log_weights(noisy, ratios).withColumn("sample_key", F.col("log_weight") + F.col("sample_key"))
+    return add_log_weights(noisy, ratios, keep_text).withColumn("sample_key", F.col("log_weight") + F.col("sample_key"))
 
 
 def _sample(
@@ -190,7 +191,8 @@ def _sample(
     """The keys of all ``docs``, the ratios behind them, and the test that a sampled key passes."""
     sample = cut_lineage(label_sample(labels, max_labels))
     ratios = fit(docs, sample)
-    keys = cut_lineage(_with_keys(docs, ratios, seed).select("doc_id", "n_grams", "log_weight", "sample_key"))
+    keyed = _with_keys(docs, ratios, seed, keep_text=False)
+    keys = cut_lineage(keyed.select("doc_id", "n_grams", "log_weight", "sample_key"))
     held_out = keys.join(F.broadcast(sample.where("not fits")), "doc_id").select("log_weight", "is_target")
     cut = best_cut([tuple(r) for r in held_out.limit(max_labels).collect()])
     lowest = None
