@@ -81,6 +81,12 @@ def edges(spark: SparkSession, folder: str) -> DataFrame:
     return _edges(spark, folder)
 
 
+def adjacency_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The link graph as neighbour lists, written in vertex order and read back."""
+    ordered = degrees.adjacency(_edges(spark, folder)).repartitionByRange("vertex").sortWithinPartitions("vertex")
+    return spark.read.parquet(sinks.write_parquet(ordered, session.work_dir(spark, "adjacency")))
+
+
 # Graph metrics.
 
 
@@ -385,6 +391,17 @@ def link_path_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def link_path_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every path request answered with the titles of the pages on its path."""
+    page, redirect, pagelinks = _graph_inputs(spark, folder)
+    return paths.link_path_titles(
+        resolve.edges(page, redirect, pagelinks),
+        resolve.title_map(page, redirect),
+        T.path_requests(spark, folder),
+        page,
+    )
+
+
 def path_lengths(spark: SparkSession, folder: str) -> DataFrame:
     page, redirect, pagelinks = _graph_inputs(spark, folder)
     return paths.path_lengths(

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators import resolve
+from linkweave.operators import resolve, skew
 from linkweave.session import cut_lineage
 
 RESOLVED = "resolved"
@@ -41,7 +41,10 @@ def first_steps(page: DataFrame, redirect: DataFrame) -> DataFrame:
         .groupBy(F.col("title").alias("rd_title"))
         .agg(F.min("page_id").alias("next_id"))
     )
-    joined = targets.join(direct, "rd_title", "left").join(redirects, "rd_title", "left")
+    # Many redirects may name one popular title, or none.
+    joined = skew.lookup_join(
+        skew.lookup_join(targets, direct, "rd_title", "left"), redirects, "rd_title", "left"
+    )
     term = (
         F.when(F.col("direct_id").isNotNull(), F.lit(RESOLVED))
         .when(F.col("next_id").isNull(), F.lit(MISSING))

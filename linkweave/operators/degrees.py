@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkweave.operators import resolve, skew
+from linkweave.operators import positions, resolve, skew
 from linkweave.operators.resolve import with_resolve_ctes
+from linkweave.session import cut_lineage
 
 
 def in_degree(edges: DataFrame) -> DataFrame:
@@ -34,8 +35,9 @@ def top_linked_pages(edges: DataFrame, page: DataFrame, k: int = 100) -> DataFra
     ``orderBy().limit()`` runs as a per-task top-k followed by one merge of at most
     ``k`` rows per task, so no task sees more than its own input and ``k`` rows.
     """
-    top = in_degree(edges).orderBy(F.desc("sources"), F.asc("page_id")).limit(k)
-    # At most k rows from here on: the window and both broadcasts are bounded by k.
+    # Stored, as two joins read it. At most k rows from here on: the window and both
+    # broadcasts are bounded by k.
+    top = cut_lineage(in_degree(edges).orderBy(F.desc("sources"), F.asc("page_id")).limit(k))
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("sources"), F.asc("page_id")))
     )
@@ -68,15 +70,40 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def reciprocal_links(edges: DataFrame) -> DataFrame:
-    """Unordered pairs ``page_a < page_b`` linked in both directions."""
-    arcs = edges.where(F.col("to_id") != F.col("from_id"))
-    up = arcs.where(F.col("from_id") < F.col("to_id")).select(
-        F.col("from_id").alias("page_a"), F.col("to_id").alias("page_b")
+    """Unordered pairs ``page_a < page_b`` linked in both directions.
+
+    One aggregate per pair notes which directions occur, so the edges are built once.
+    """
+    upward = F.col("from_id") < F.col("to_id")
+    return (
+        edges.where(F.col("to_id") != F.col("from_id"))
+        .groupBy(F.least("from_id", "to_id").alias("page_a"), F.greatest("from_id", "to_id").alias("page_b"))
+        .agg(F.bool_or(upward).alias("_up"), F.bool_or(~upward).alias("_down"))
+        .where(F.col("_up") & F.col("_down"))
+        .select("page_a", "page_b")
+    )
+
+
+def adjacency(edges: DataFrame) -> DataFrame:
+    """The link graph with vertices numbered from 0 by ascending id: ``vertex, page_id, targets``.
+
+    ``targets`` holds the numbers of the pages a page links to, ascending and each once;
+    it is empty for a page without outgoing links. A list is as long as its page's number
+    of distinct targets.
+    """
+    arcs = cut_lineage(distinct_edges(edges))
+    ids = arcs.select(F.explode(F.array("from_id", "to_id")).alias("page_id")).distinct()
+    vertices = cut_lineage(positions.with_positions(ids, ["page_id"], pos_col="vertex"))
+    numbers = vertices.select(F.col("page_id").alias("to_id"), F.col("vertex").alias("_target"))
+    targets = (
+        skew.lookup_join(arcs, numbers, "to_id")
+        .groupBy(F.col("from_id").alias("page_id"))
+        .agg(F.sort_array(F.collect_list("_target")).alias("targets"))
     )
-    down = arcs.where(F.col("from_id") > F.col("to_id")).select(
-        F.col("to_id").alias("page_a"), F.col("from_id").alias("page_b")
+    none = F.array().cast("array<bigint>")
+    return vertices.join(targets, "page_id", "left").select(
+        "vertex", "page_id", F.coalesce("targets", none).alias("targets")
     )
-    return up.intersect(down)
 
 
 def self_links(edges: DataFrame) -> DataFrame:
@@ -114,12 +141,18 @@ def red_links(page: DataFrame, redirect: DataFrame, pagelinks: DataFrame) -> Dat
 
 
 def link_resolution_rate(page: DataFrame, redirect: DataFrame, pagelinks: DataFrame) -> DataFrame:
-    """Content links, how many resolve to a page id, and the share that do."""
+    """Content links, how many resolve to a page id, and the share that do.
+
+    Links are counted per title first, so the join sees one row per title.
+    """
     lookup = resolve.title_lookup(resolve.title_map(page, redirect)).withColumnRenamed(
         "title", "pl_title"
     )
-    joined = skew.lookup_join(resolve.links_main(pagelinks), lookup, "pl_title", "left")
-    counts = joined.agg(F.count("*").alias("links"), F.count("page_id").alias("resolved"))
+    per_title = resolve.links_main(pagelinks).groupBy("pl_title").agg(F.count("*").alias("_links"))
+    known = F.when(F.col("page_id").isNotNull(), F.col("_links"))
+    counts = per_title.join(lookup, "pl_title", "left").agg(
+        F.coalesce(F.sum("_links"), F.lit(0)).alias("links"), F.coalesce(F.sum(known), F.lit(0)).alias("resolved")
+    )
     return counts.select(
         "links", "resolved", F.try_divide(F.col("resolved").cast("double"), F.col("links")).alias("rate")
     )
@@ -177,6 +210,16 @@ RECIPROCAL_LINKS_SQL = with_resolve_ctes(
     "SELECT DISTINCT a.from_id AS page_a, a.to_id AS page_b FROM edges a "
     "JOIN edges b ON b.from_id = a.to_id AND b.to_id = a.from_id WHERE a.from_id < a.to_id"
 )
+ADJACENCY_SQL = with_resolve_ctes(
+    """
+    , v AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS vertex
+            FROM (SELECT to_id AS id FROM edges UNION SELECT from_id FROM edges))
+    SELECT s.vertex, s.id AS page_id,
+           coalesce(list_sort(list(DISTINCT t.vertex) FILTER (WHERE t.vertex IS NOT NULL)), []) AS targets
+    FROM v s LEFT JOIN edges e ON e.from_id = s.id LEFT JOIN v t ON t.id = e.to_id
+    GROUP BY s.vertex, s.id
+    """
+)
 SELF_LINKS_SQL = with_resolve_ctes(
     "SELECT to_id AS page_id, count(*) AS links FROM edges WHERE to_id = from_id GROUP BY to_id"
 )

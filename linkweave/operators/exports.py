@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators import resolve
+from linkweave.operators import resolve, skew
 from linkweave.sources import kv
 
 UNKNOWN_TITLE = "unknown_title"
@@ -44,7 +44,7 @@ def stale_kv_ids(kv_lines: DataFrame, page: DataFrame, redirect: DataFrame) -> D
         F.col("title").alias("key"), F.col("page_id").alias("current_id")
     )
     split = kv.kv_scan(kv_lines).withColumn("_id", F.col("value").try_cast("long"))
-    joined = split.join(lookup, "key", "left")
+    joined = skew.lookup_join(split, lookup, "key", "left")
     reason = (
         F.when(F.col("current_id").isNull(), F.lit(UNKNOWN_TITLE))
         .when(F.col("_id").isNull(), F.lit(BAD_VALUE))

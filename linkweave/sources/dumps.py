@@ -71,6 +71,18 @@ def read_dump_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     )
 
 
+def store_dump_files(spark: SparkSession, paths: str | Sequence[str], out: str) -> DataFrame:
+    """Read gzip dumps once and store their lines under the new folder ``out``, by table.
+
+    One task has to unzip a whole file, but not to decode it: the lines are spread over
+    all tasks, and a job on one table reads that table's lines only.
+    """
+    lines = with_file_parts(read_dump_files(spark, paths)).drop("wiki", "dump_date")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines.repartition(tasks, "dump_file", "line_no").write.partitionBy("table_name").parquet(out)
+    return spark.read.parquet(out)
+
+
 def dump_scan(dump_lines: DataFrame, wiki: str, date: str, table: str) -> DataFrame:
     """The lines of one dump file, found by wiki, date and table, unchanged.
 
@@ -151,7 +163,9 @@ def decoded_tuples(dump_lines: DataFrame, table: str) -> DataFrame:
     """All tuples of ``table``'s dump files, decoded, with wiki and ``reason``."""
     schema = schemas.DUMP_TABLES[table]
     # Keep only this table's files before any statement is split.
-    own = dump_lines.where(F.regexp_extract(F.col("dump_file"), FILE_NAME, 3) == table)
+    stored_by_table = "table_name" in dump_lines.columns
+    name = F.col("table_name") if stored_by_table else F.regexp_extract("dump_file", FILE_NAME, 3)
+    own = dump_lines.where(name == table)
     tuples = with_file_parts(_tuples_with_cut(own))
     return _decoded(tuples, schema)
 

@@ -40,15 +40,13 @@ def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batches as one DataFrame with a ``batch_id`` column."""
+    """All committed batches as one DataFrame with a ``batch_id`` column, read in one scan."""
     batches = committed_batches(spark, root)
     if not batches:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long")).where(F.lit(False))
-    frames = [
-        spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(batch).cast("long"))
-        for batch, path in batches
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    batch_id = F.regexp_extract("_metadata.file_path", r"/batch-(\d+)-[0-9a-f]+/[^/]+$", 1)
+    return (
+        spark.read.schema(schema)
+        .parquet(*[path for _, path in batches])
+        .withColumn("batch_id", batch_id.cast("long"))
+    )

@@ -111,6 +111,19 @@ def test_line_numbers_follow_each_file(spark, golden_files):
     assert got[(name, 4)].startswith("INSERT INTO `redirect`")
 
 
+def test_stored_dump_lines_spread_over_tasks(spark, golden_files, tmp_path):
+    _, paths = golden_files
+    read = dumps.read_dump_files(spark, paths)
+    stored = dumps.store_dump_files(spark, paths, str(tmp_path / "lines"))
+    assert sorted(map(tuple, stored.select(*read.columns).collect())) == sorted(map(tuple, read.collect()))
+    one = stored.where("dump_file = 'goldwiki-20190301-page.sql.gz'")
+    assert len(one.inputFiles()) > 1
+    for table in ("page", "redirect", "pagelinks"):
+        assert sorted(map(repr, dumps.dump_rows(stored, table).collect())) == sorted(
+            map(repr, dumps.dump_rows(read, table).collect())
+        )
+
+
 def _render(value):
     if value is None:
         return "NULL"

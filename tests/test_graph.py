@@ -161,6 +161,7 @@ def test_search_with_one_dominant_source(spark):
 SEARCH_SQL = {
     "link_path": paths.LINK_PATH_SQL,
     "link_path_batch": paths.LINK_PATH_BATCH_SQL,
+    "link_path_titles": paths.LINK_PATH_TITLES_SQL,
     "path_lengths": paths.PATH_LENGTHS_SQL,
     "hop_distances": paths.HOP_DISTANCES_SQL,
     "reverse_hop_distances": paths.REVERSE_HOP_DISTANCES_SQL,

@@ -19,6 +19,7 @@ CASES = {
     "redirect_resolved": resolve.REDIRECT_RESOLVED_SQL,
     "title_map": resolve.TITLE_MAP_SQL,
     "edges": resolve.EDGES_SQL,
+    "adjacency_export": degrees.ADJACENCY_SQL,
     "in_degree": degrees.IN_DEGREE_SQL,
     "out_degree": degrees.OUT_DEGREE_SQL,
     "top_linked_pages": degrees.TOP_LINKED_PAGES_SQL,

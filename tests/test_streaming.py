@@ -11,6 +11,7 @@ import pytest
 from linkweave.operators import degrees, resolve
 from linkweave.sources import dumps
 from linkweave.sources import tables as T
+from linkweave.streaming import batch_log
 from linkweave.streaming import dumps as dump_stream
 from linkweave.streaming import links as link_stream
 
@@ -92,3 +93,13 @@ def test_dump_stream_survives_restart(spark, odd, landing):
     assert_same_bag(dump_stream.read_link_rows(spark, rows_sink).collect(), dumps.dump_link_rows(lines).collect())
     want_bad = [r for r in dumps.dump_quarantine(lines).collect() if "pagelinks" in r.dump_file]
     assert_same_bag(dump_stream.read_rejects(spark, bad_sink).collect(), want_bad)
+
+
+def test_replayed_batch_counts_once_and_all_are_one_scan(spark, tmp_path):
+    root = str(tmp_path / "log")
+    for batch_id, page_id in ((0, 10), (1, 11), (1, 11), (2, 12)):
+        rows = spark.createDataFrame([(page_id, 5)], link_stream.IN_DEGREE_SCHEMA)
+        batch_log.write_batch(rows, root, batch_id)
+    log = batch_log.read_batches(spark, root, link_stream.IN_DEGREE_SCHEMA)
+    assert sorted(map(tuple, log.collect())) == [(10, 5, 0), (11, 5, 1), (12, 5, 2)]
+    assert log._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
