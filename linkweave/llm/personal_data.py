@@ -3,14 +3,13 @@ r"""Personal data by bootstrapped contextual extraction, in DataFrame operations
 Patterns with checks find e-mail addresses, IP addresses, payment cards and phone
 numbers. These seed a graph of contexts (the two words before an identifier) and
 identifiers. In each round a context is scored by the share of its identifiers that are
-known; the best ``MAX_CONTEXTS`` reliable contexts make their other identifiers known,
-which in turn score further contexts. A last pass over the texts marks the identifiers
-that follow a reliable context although no pattern fits them, such as a phone number
-without its country code.
+known; every reliable context makes its other identifiers known, which in turn score
+further contexts. A last pass over the texts marks the identifiers that follow a reliable
+context although no pattern fits them, such as a phone number without its country code.
 
-Only the contexts of the last round, at most ``MAX_CONTEXTS``, leave the cluster. The
-graph is aggregated before it is shuffled, and rounds are stored in the shared
-checkpoint folder.
+Contexts grow with the corpus, so they stay a table that is joined to the identifiers, and
+nothing is collected. The graph is aggregated before it is shuffled, and rounds are stored
+in the shared checkpoint folder.
 
 The patterns below use possessive repeats and start at the first character of a run, or
 where the last match ended. They match what the plain forms match, in linear time on any
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.llm.columns import brought_back, pick, set_aside, with_results
-from linkweave.llm.spans import find_spans, overlaps, replace_spans
+from linkweave.llm.spans import SPAN, find_spans, overlaps, replace_spans
 from linkweave.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -37,7 +36,6 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IDENTIFIER = r"(?<!\S)(?=\S*[0-9@])\S++(?: (?=\S*[0-9])\S++)*+"
 
-MAX_CONTEXTS = 1000
 ROUNDS = 3
 LEAST_KNOWN = 4
 CONFIDENCE = 0.8
@@ -94,8 +92,8 @@ def _identifiers(text: Column) -> Column:
     )
 
 
-def reliable_contexts(docs: DataFrame) -> dict[str, str]:
-    """Contexts that mostly precede personal data, each with its commonest kind."""
+def reliable_contexts(docs: DataFrame) -> DataFrame:
+    """``(context, common)``: contexts that mostly precede personal data, each with its commonest kind."""
     both = docs.select(pattern_spans(F.col("text")).alias("known"), _identifiers(F.col("text")).alias("found"))
     each = both.where(F.size("found") > 0).select("known", F.explode("found").alias("one"))
     kind = F.filter("known", lambda k: (k["start"] < F.col("one.end")) & (F.col("one.start") < k["end"]))
@@ -108,7 +106,7 @@ def reliable_contexts(docs: DataFrame) -> dict[str, str]:
     for _ in range(ROUNDS):
         known = graph.select("value", "kind")
         if chosen is not None:
-            led = graph.join(F.broadcast(chosen), "context").select("value", F.col("common").alias("kind"))
+            led = graph.join(chosen.hint("rebalance"), "context").select("value", F.col("common").alias("kind"))
             known = known.unionByName(led)
         known = known.where("kind is not null").groupBy("value").agg(F.max("kind").alias("known_as"))
         scores = (
@@ -123,37 +121,43 @@ def reliable_contexts(docs: DataFrame) -> dict[str, str]:
         )
         most = F.greatest(*KINDS)
         common = F.coalesce(*[F.when(F.col(k) == most, F.lit(k)) for k in KINDS])
-        best = F.col("hits") / F.col("n") * F.log2(F.col("hits") + 1.0)
-        chosen = cut_lineage(
-            scores.orderBy(best.desc(), "context").limit(MAX_CONTEXTS).select("context", common.alias("common"))
-        )
-    return {row["context"]: row["common"] for row in chosen.collect()}
+        chosen = cut_lineage(scores.select("context", common.alias("common")))
+    return chosen
+
+
+def _text_key(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
+def spans_by_context(docs: DataFrame) -> DataFrame:
+    """``(text_key, context_spans)`` for each distinct text with identifiers that only their context gives away."""
+    both = docs.select(
+        _text_key(F.col("text")).alias("text_key"),
+        pattern_spans(F.col("text")).alias("known"),
+        _identifiers(F.col("text")).alias("found"),
+    )
+    new = F.filter("found", lambda s: ~overlaps(s, F.col("known")))
+    each = both.where(F.size("found") > 0).select("text_key", F.explode(new).alias("one"))
+    led = each.select("text_key", "one.*").join(reliable_contexts(docs).hint("rebalance"), "context")
+    spans = F.array_sort(F.collect_set(F.struct("start", "end", "value", "common", "context")))
+    ordered = F.transform(
+        spans,
+        lambda s: F.struct(s["common"].alias("kind"), s["start"], s["end"], s["value"], s["context"].alias("before")),
+    )
+    return led.groupBy("text_key").agg(ordered.alias("context_spans"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``pattern_spans`` and ``context_spans``: kind, start, end and value, in code points."""
-    contexts = reliable_contexts(pick(docs, "text"))
-    found = with_results(docs, lambda df: {"pattern_spans": pattern_spans(df["text"])}, ["text"])
-    if not contexts:
-        return with_results(found, lambda df: {"context_spans": F.slice(df["pattern_spans"], 1, 0)}, ["pattern_spans"])
-    kinds = F.create_map(*[F.lit(x) for pair in contexts.items() for x in pair])
-
-    def by_context(df: DataFrame) -> dict[str, Column]:
-        new = F.filter(
-            _identifiers(df["text"]),
-            lambda s: F.try_element_at(kinds, s["context"]).isNotNull() & ~overlaps(s, df["pattern_spans"]),
-        )
-        return {
-            "context_spans": F.transform(
-                new,
-                lambda s: F.struct(
-                    F.try_element_at(kinds, s["context"]).alias("kind"), s["start"], s["end"], s["value"],
-                    s["context"].alias("before"),
-                ),
-            )
-        }
-
-    return with_results(found, by_context, ["text", "pattern_spans"])
+    keyed = with_results(
+        docs,
+        lambda df: {"pattern_spans": pattern_spans(df["text"]), "context_spans": _text_key(df["text"])},
+        ["text"],
+    )
+    hidden = set_aside(keyed, "context_spans").withColumnRenamed("context_spans", "text_key")
+    found = hidden.join(spans_by_context(pick(docs, "text")).hint("rebalance"), "text_key", "left")
+    spans = F.coalesce("context_spans", F.array().cast(SPAN))
+    return brought_back(found.withColumn("context_spans", spans), keyed, "context_spans")
 
 
 def redact_personal_data(docs: DataFrame, mark: str = "[personal data]") -> DataFrame:

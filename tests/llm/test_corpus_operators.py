@@ -109,6 +109,15 @@ def test_personal_data_and_contexts(documents):
     assert by_id(personal_data.redact_personal_data(documents(*texts)), "text")[2] == "please call [personal data] soon"
 
 
+def test_every_reliable_context_counts(documents):
+    # Made-up phone numbers for the test.
+    lead = [f"{a} {b}" for a in WORDS[:40] for b in WORDS[40:70]]
+    known = ["; ".join(f"{c} +1 555 {i:04d} {k:03d}" for k in range(9)) for i, c in enumerate(lead)]
+    texts = [*known, *[f"{c} 555-{i:04d}" for i, c in enumerate(lead)]]
+    found = by_id(personal_data.find_personal_data(documents(*texts, texts[-1])), "context_spans")
+    assert [i for i in range(len(lead), len(texts) + 1) if [s["kind"] for s in found[i]] != ["phone"]] == []
+
+
 def test_secrets_and_random_strings(documents):
     # Made-up secrets for the test.
     own = random.Random(3)
