@@ -2,10 +2,10 @@
 
 Every page is read into a tree once to hash its container elements (with all that is in
 them). Spark counts on how many pages of a host each hash occurs. A container that recurs
-on ``LEAST_PAGES`` pages and a fifth of the host's pages belongs to the site's template
-and is deleted there. Copies of a whole page count as one page, and headings, paragraphs
-and the elements that mark the article are never taken for template, so repeated articles
-keep their text.
+on ``LEAST_PAGES`` pages belongs to the site's template and is deleted there, however many
+pages the host has, so the templates of single sections or languages count too. Copies of
+a whole page count as one page, and headings, paragraphs and the elements that mark the
+article are never taken for template, so repeated articles keep their text.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments
 are also known by their tag or class. If a page marks its article, only text within it
@@ -31,7 +31,6 @@ from linkweave.llm.columns import map_column, pick
 from linkweave.llm.url_rules import url_host
 
 LEAST_PAGES = 10
-LEAST_SHARE = 0.2
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -59,19 +58,20 @@ FURNITURE_NAME = re.compile(
 class Element:
     __slots__ = ("tag", "start", "hasher", "hidden", "article")
 
-    def __init__(self, tag: str, start: int, hidden: bool, article: bool):
+    def __init__(self, tag: str, start: int, hidden: bool, article: bool, site: int):
         self.tag, self.start, self.hidden, self.article = tag, start, hidden, article
-        self.hasher = xxh3_64(tag)
+        self.hasher = xxh3_64(tag, seed=site)
 
 
-def read_page(page: str, template: Set[int] = frozenset()) -> tuple[str, set[int]]:
+def read_page(page: str, template: Set[int] = frozenset(), site: int = 0) -> tuple[str, set[int]]:
     """The main text of a page, and the hashes of its container elements.
 
-    Containers whose hash is in ``template`` are left out of the text.
+    Containers whose hash is in ``template`` are left out of the text. ``site`` seeds the
+    hashes, so that equal containers of two sites differ.
     """
     parts: list[tuple[str, bool]] = []  # text, and whether it lies in the article
     hashes: set[int] = set()
-    open_ = [Element("", 0, False, False)]
+    open_ = [Element("", 0, False, False, site)]
 
     def close(depth: int) -> None:
         while len(open_) > depth:
@@ -122,7 +122,7 @@ def read_page(page: str, template: Set[int] = frozenset()) -> tuple[str, set[int
         article = parent.article or tag in ("article", "main") or names == "main"
         furniture = tag in FURNITURE or (tag == "header" and not parent.article)
         named = tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAME.search(names))
-        open_.append(Element(tag, len(parts), parent.hidden or furniture or named, article))
+        open_.append(Element(tag, len(parts), parent.hidden or furniture or named, article, site))
     text(page[at:])
     close(1)
     marked = any(article and piece.strip() for piece, article in parts)
@@ -132,32 +132,23 @@ def read_page(page: str, template: Set[int] = frozenset()) -> tuple[str, set[int
 
 def _container_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, pages, found = [], [], []
-        for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            own = read_page(page or "")[1]
-            hosts += [host] * len(own)
-            pages += [xxh3_64_intdigest(page or "") >> 1] * len(own)
+        pages, found = [], []
+        for key, host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            own = read_page(page or "", site=xxh3_64_intdigest(host))[1]
+            pages += [key] * len(own)
             found += own
-        yield pa.RecordBatch.from_pydict(
-            {"host": pa.array(hosts, pa.string()), "page": pa.array(pages, pa.int64()), "hash": pa.array(found, pa.int64())}
-        )
+        yield pa.RecordBatch.from_pydict({"page": pa.array(pages, pa.int64()), "hash": pa.array(found, pa.int64())})
 
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``(host, template)``: the hashes of containers that recur across the pages of a host.
+def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """``(page, template)``: for each distinct page, the hashes of its containers that recur across its host.
 
-    A host has at most ``1 / least_share`` times as many of them as a page has containers.
+    ``pages`` has ``page``, a key of host and html, beside both.
     """
-    hosted = pages.select("host", "html").where("host != ''")
-    hashes = hosted.mapInArrow(_container_hashes, "host string, page long, hash long")
-    counts = hashes.distinct().groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    sizes = hosted.groupBy("host").agg(F.count("*").alias("pages"))
-    return (
-        counts.join(sizes, "host")
-        .where(F.col("n") >= least_share * F.col("pages"))
-        .groupBy("host")
-        .agg(F.collect_list("hash").alias("template"))
-    )
+    hosted = pages.select("page", "host", "html").where("host != ''")
+    hashes = hosted.mapInArrow(_container_hashes, "page long, hash long").distinct()
+    recurring = hashes.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages).select("hash")
+    return hashes.join(recurring.hint("rebalance"), "hash").groupBy("page").agg(F.collect_list("hash").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -166,15 +157,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``.
     """
     own = pick(pages, "page_id", "url", "html").withColumn("host", url_host(F.col("url")))
+    keyed = own.withColumn("page", F.xxhash64("host", "html"))
 
     def start():
-        def extract(documents: pa.Array, templates: pa.Array):
-            pairs = zip(documents.to_pylist(), templates.to_pylist(), strict=True)
-            texts = [read_page(page or "", frozenset(template or ()))[0] for page, template in pairs]
+        def extract(documents: pa.Array, hosts: pa.Array, templates: pa.Array):
+            rows = zip(documents.to_pylist(), hosts.to_pylist(), templates.to_pylist(), strict=True)
+            texts = [
+                read_page(page or "", frozenset(template or ()), xxh3_64_intdigest(host or ""))[0]
+                for page, host, template in rows
+            ]
             return texts, [len(t) for t in texts]
 
         return extract
 
-    marked = own.join(site_templates(own).hint("rebalance"), "host", "left")
-    found = map_column(marked, ["html", "template"], "text string, n_chars long", start)
+    marked = keyed.join(site_templates(keyed).hint("rebalance"), "page", "left")
+    found = map_column(marked, ["html", "host", "template"], "text string, n_chars long", start, keep_inputs=False)
     return found.select("page_id", "url", "text", "n_chars")

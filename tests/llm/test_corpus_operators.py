@@ -165,6 +165,16 @@ def test_main_text_leaves_templates_out(spark):
     assert (got[20], got[21], got[22]) == ("", "T one two", "a < b <!-- open")
 
 
+def test_main_text_knows_templates_of_sections_on_large_hosts(spark):
+    box = "<div><p>About section {}</p></div><div><p>Story {}</p></div>"
+    rows = [(i, f"http://h.example/{i % 10}/{i}", box.format(i % 10, i)) for i in range(200)]
+    rows += [(200 + i, f"http://{i}.example/", box.format(0, i)) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert [got[i] for i in range(200)] == [f"Story {i}" for i in range(200)]
+    assert [got[200 + i] for i in range(20)] == [f"About section 0 Story {i}" for i in range(20)]
+
+
 def test_quality_ledger(documents):
     good, repeated = prose(1, 100), "same three words " * 40
     ledger = quality_rules.rule_ledger(documents(good, repeated, "### " * 60 + good, *ODD))
