@@ -9,20 +9,29 @@ or base 64), by three statistics:
 - the number of runs above and below the alphabet's middle,
 - the correlation of neighbouring characters.
 
-Their squares add up to a string's distance from randomness. The corpus's own long plain
-words show how close ordinary text comes to it, by length. For each class of lengths, the
-largest distance is taken at which the Benjamini-Hochberg rule still bounds the share of
-ordinary strings among those called secret by ``FALSE_SHARE``. Distances are counted in
-bins, so the rule works on a few hundred counts, whatever the corpus's size.
-
-Defined cases: a null or empty text holds nothing; without long plain words to compare
-with, no string is called secret for its randomness; repeated texts get the same spans.
+Their squares add up to a string's distance from randomness, which random strings keep
+below ``FARTHEST``. A string that passes is then weighed against a fixed model of ordinary
+strings (names, slugs and paths), by the same three aspects: letters are used as in
+words, kinds of characters change rarely, and vowels seldom follow each other. Its
+evidence is the log ratio of its probability as a random string to that as an ordinary
+one. An ordinary string reaches evidence e with a probability of at most exp(-e), whatever
+its length (Markov's inequality), so this is its p-value and needs nothing from the corpus.
+
+For each class of lengths, the Benjamini-Hochberg rule sets the least evidence at which
+the share of ordinary strings among those called secret stays below ``FALSE_SHARE``.
+Evidence is counted in bins, so the rule works on a few hundred counts, whatever the
+corpus's size.
+
+Defined cases: a null or empty text holds nothing; plain words are never called secret;
+repeated texts get the same spans, and repeated strings count once in the rule.
 Spans found by tests never overlap those of known forms, which always stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from math import exp, inf, log
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.llm.columns import brought_back, pick, set_aside, with_results
@@ -44,6 +53,24 @@ BASE_64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 LENGTHS = [24, 32, 48, 64]
 BINS = 400
 FALSE_SHARE = 0.01
+FARTHEST = 60.0
+
+# Ordinary strings: letters in 1000 of English, German, French and Spanish text (rounded),
+# the chance of each change of the kind of character (a capital often starts a word), and
+# that of a vowel after each kind of letter.
+LETTERS = dict(
+    a=85, b=15, c=32, d=43, e=145, f=14, g=17, h=30, i=72, j=4, k=7, l=45, m=28,
+    n=77, o=58, p=23, q=6, r=67, s=70, t=68, u=46, v=12, w=11, x=3, y=9, z=7,
+)
+SAME_KIND = 0.75
+CHANGES = {
+    "(?<=[A-Z])[a-z]": 0.4,
+    "(?<=[A-Z])[A-Z]": 0.5,
+    "(?<=[A-Z])[^A-Za-z]": 0.05,
+    "(?<=[a-z])[^a-z]|(?<=[0-9])[^0-9]|(?<=[+/])[^+/]": (1 - SAME_KIND) / 3,
+}
+VOWEL, CONSONANT = "[aeiou]", "[b-df-hj-np-tv-z]"
+VOWEL_AFTER = {f"(?<={VOWEL})": 0.15, f"(?<={CONSONANT})": 0.5, "(?<![a-z])": 0.4}
 
 
 def known_spans(text: Column) -> Column:
@@ -53,8 +80,32 @@ def known_spans(text: Column) -> Column:
     return F.concat(named, find_spans(text, ACCESS, "access"), find_spans(text, HEX, "hex"))
 
 
-def _distance(value: Column) -> Column:
-    """How far a string is from a random one in its encoding's alphabet."""
+def _ordinary(chars: Column) -> Column:
+    """The log probability of an ordinary string."""
+    n, lower = F.length(chars), F.lower(chars)
+    count = lambda pattern: F.regexp_count(lower, F.lit(pattern))
+    # Each change counts by its own chance, all other characters as of the same kind.
+    changes = [F.regexp_count(chars, F.lit(k)) * log(chance / SAME_KIND) for k, chance in CHANGES.items()]
+    kinds = sum(changes, log(1 / 4) + (n - 1) * log(SAME_KIND))
+    order = [
+        count(after + kind) * log(chance)
+        for after, vowel in VOWEL_AFTER.items()
+        for kind, chance in ((VOWEL, vowel), (CONSONANT, 1 - vowel))
+    ]
+    vowels = sum(LETTERS[c] for c in "aeiou")
+    others = sum(LETTERS.values()) - vowels
+    use = [
+        (n - F.length(F.replace(lower, F.lit(c), F.lit("")))) * log(k / (vowels if c in "aeiou" else others))
+        for c, k in LETTERS.items()
+    ]
+    return sum([*order, *use], kinds) + count("[0-9]") * log(1 / 10) + count("[+/]") * log(1 / 2)
+
+
+def _evidence(value: Column) -> Column:
+    """How much likelier a string is as a random one in its encoding's alphabet than as an ordinary one, as a log.
+
+    0 if the three tests tell it from a random one.
+    """
     is_hex = value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
     is_32 = value.rlike("^[A-Z2-7]*[2-7][A-Z2-7]*=*$")
     alphabet = F.when(is_hex, BASE_16).when(is_32, BASE_32).otherwise(BASE_64)
@@ -93,7 +144,13 @@ def _distance(value: Column) -> Column:
         return F.transform(F.array(at), sequence)[0]
 
     bound = F.array(F.struct(alphabet.alias("alphabet"), chars.alias("chars")))
-    return F.nanvl(F.transform(bound, battery)[0], F.lit(1e9))
+
+    def weighed(x: Column) -> Column:
+        # The alphabet is chosen among three by the string itself, which costs log(3).
+        ratio = -F.length(x["chars"]) * F.log(F.length(x["alphabet"]).cast("double")) - log(3) - _ordinary(x["chars"])
+        return F.when(F.nanvl(battery(x), F.lit(inf)) <= FARTHEST, F.greatest(ratio, F.lit(0.0))).otherwise(0.0)
+
+    return F.transform(bound, weighed)[0]
 
 
 def _length_class(value: Column) -> Column:
@@ -101,7 +158,7 @@ def _length_class(value: Column) -> Column:
 
 
 def _strings(text: Column) -> Column:
-    """Long strings with their length class and distance from randomness; plain words are marked."""
+    """Long strings with their length class and evidence of randomness; plain words are marked."""
     found = F.filter(
         find_spans(F.coalesce(text, F.lit("")), STRING, "random"), lambda s: s["value"].rlike("[A-Za-z]")
     )
@@ -110,47 +167,34 @@ def _strings(text: Column) -> Column:
         lambda s: F.struct(
             s["kind"], s["start"], s["end"], s["value"], s["before"],
             _length_class(s["value"]).alias("long"),
-            _distance(s["value"]).alias("distance"),
+            _evidence(s["value"]).alias("evidence"),
             s["value"].rlike(PLAIN_WORD).alias("plain"),
         ),
     )
 
 
-def distance_limits(docs: DataFrame, false_share: float = FALSE_SHARE) -> list[float]:
-    """For each length class, the largest distance at which a string counts as random; -1 for none.
-
-    Plain words up to the class's length are the ordinary strings: longer text only gets
-    further from randomness, so shorter words are the stricter comparison.
-    """
-    each = docs.select(F.explode(_strings(F.col("text"))).alias("s"))
-    distance_bin = F.least(F.floor(F.col("s.distance") * 4), F.lit(BINS))
-    counts = each.groupBy(F.col("s.long").alias("long"), distance_bin.alias("bin")).agg(
-        F.count(F.when(F.col("s.plain"), 1)).alias("plain"), F.count(F.when(~F.col("s.plain"), 1)).alias("mixed")
-    )
-    # From here on there is one row for each class and bin.
-    spark = docs.sparkSession
-    grid = spark.range((len(LENGTHS) + 1) * (BINS + 1)).select(
-        (F.col("id") % (len(LENGTHS) + 1)).cast("int").alias("long"),
-        F.floor(F.col("id") / (len(LENGTHS) + 1)).alias("bin"),
-    )
-    table = grid.join(F.broadcast(counts), ["long", "bin"], "left").fillna(0)
-    shorter = Window.partitionBy("bin").orderBy("long")
-    nearer = Window.partitionBy("long").orderBy("bin")
-    every = Window.partitionBy("long")
-    ranked = (
-        table.withColumn("plain", F.sum("plain").over(shorter))
-        .withColumn("p", (1 + F.sum("plain").over(nearer)) / (1 + F.sum("plain").over(every)))
-        .withColumn("found", F.sum("mixed").over(nearer))
-        .withColumn("tested", F.sum("mixed").over(every))
-    )
-    passed = ranked.where((F.col("found") > 0) & (F.col("p") * F.col("tested") <= false_share * F.col("found")))
-    limits = {r["long"]: (r["bin"] + 1) / 4 for r in passed.groupBy("long").agg(F.max("bin").alias("bin")).collect()}
-    return [limits.get(i, -1.0) for i in range(len(LENGTHS) + 1)]
+def least_evidence(docs: DataFrame, false_share: float = FALSE_SHARE) -> list[float]:
+    """For each length class, the least evidence at which a string counts as random; infinite for none."""
+    each = docs.select(F.explode(_strings(F.col("text"))).alias("s")).where("not s.plain")
+    evidence_bin = F.least(F.floor(F.col("s.evidence") * 4), F.lit(BINS))
+    once = each.select(F.col("s.long").alias("long"), evidence_bin.alias("bin"), F.xxhash64("s.value")).distinct()
+    # One row for each class and bin.
+    counts = once.groupBy("long", "bin").agg(F.count("*").alias("n")).collect()
+    limits = []
+    for long in range(len(LENGTHS) + 1):
+        own = sorted(((r["bin"], r["n"]) for r in counts if r["long"] == long), reverse=True)
+        tested, found, limit = sum(n for _, n in own), 0, inf
+        for at, n in own:
+            found += n
+            if exp(-at / 4) * tested <= false_share * found:
+                limit = at / 4
+        limits.append(limit)
+    return limits
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``known_spans`` and ``random_spans``: kind, start, end and value, in code points."""
-    limits = distance_limits(pick(docs, "text"))
+    limits = least_evidence(pick(docs, "text"))
     found = with_results(docs, lambda df: {"known_spans": known_spans(df["text"])}, ["text"])
 
     def by_tests(df: DataFrame) -> dict[str, Column]:
@@ -158,7 +202,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         new = F.filter(
             _strings(df["text"]),
             lambda s: ~s["plain"]
-            & (s["distance"] < F.element_at(limit, s["long"] + 1))
+            & (s["evidence"] >= F.element_at(limit, s["long"] + 1))
             & ~overlaps(s, df["known_spans"]),
         )
         parts = ["kind", "start", "end", "value", "before"]

@@ -132,6 +132,17 @@ def test_secrets_and_random_strings(documents):
     assert by_id(secret_strings.redact_secrets(documents(texts[80])), "text")[0] == '[secret]" [secret] [secret]'
 
 
+def test_rare_random_strings_need_no_plain_words(documents):
+    # Made-up secrets among made-up slugs and names for the test.
+    own = random.Random(5)
+    slugs = [own.choice("-_/").join(prose(i, 6).split()) + f"-{i}" for i in range(1000)]
+    names = ["".join(w.capitalize() for w in prose(i, 6).split()) + str(i) for i in range(1000)]
+    secrets = ["".join(own.choice(secret_strings.BASE_64) for _ in range(40)) for _ in range(2)]
+    texts = [*secrets, *slugs, *names, "x1" * 20, "xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx"]
+    got = by_id(secret_strings.find_secrets(documents(*texts)), "random_spans")
+    assert [i for i in range(len(texts)) if got[i]] == [0, 1]
+
+
 def test_token_counts_add_up(documents):
     texts = ["a line\nand another\n\n  indented", "\n\n", *ODD[:-1]]
     encoding, _ = token_counts._encoding(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read())
