@@ -272,4 +272,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     hidden = set_aside(docs, "doc_id", "text")
     dropped = find_near_duplicates(hidden).where("not kept").select("doc_id").distinct()
-    return brought_back(hidden.join(dropped, "doc_id", "left_anti"), docs, "doc_id", "text")
+    repeated = hidden.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    # Only rows of repeated ids are aggregated; all others pass as they are.
+    single = hidden.join(dropped.union(repeated), "doc_id", "left_anti")
+    row = F.min_by(F.struct(*hidden.columns), F.coalesce("text", F.lit("")))
+    first = hidden.join(repeated, "doc_id", "left_semi").join(dropped, "doc_id", "left_anti").groupBy("doc_id").agg(row.alias("row"))
+    return brought_back(single.unionByName(first.select("row.*")), docs, "doc_id", "text")

@@ -95,6 +95,12 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert near_duplicates.drop_near_duplicates(documents()).count() == 0
 
 
+def test_one_row_of_a_repeated_document_stays(spark):
+    rows = [(1, "b one two"), (1, "a three four"), (1, "b one two"), (2, "c five six"), (None, "d"), (None, "d"), (3, None), (3, None)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [rows[1], *rows[3:7]]))
+
+
 def test_personal_data_and_contexts(documents):
     # Made-up contact data for the test.
     known = [f"{prose(i, 5)} please call +1 555 010 {i:04d} today" for i in range(30)]
