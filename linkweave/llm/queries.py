@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.llm import (
+    byte_pairs,
     contamination,
     main_text,
     near_duplicates,
@@ -16,6 +17,7 @@ from linkweave.llm import (
     secret_strings,
     token_counts,
     url_rules,
+    whitening,
 )
 from linkweave.llm.columns import pick
 from linkweave.llm.spans import span_list
@@ -122,3 +124,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     found = url_rules.judge_urls(pick(_read(spark, folder, "pages"), "page_id", "url"), rules)
     return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number and digest of its byte-pair tokens, and the digest of what they decode to."""
+    encoded = byte_pairs.encode_bytes(_texts(spark, folder), keep_text=False)
+    digests = encoded.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long")).withColumn(
+        "ids_sha256", F.sha2("tokens", 256)
+    )
+    decoded = byte_pairs.decode_bytes(digests, keep_tokens=False)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding and component, its whitened value."""
+    return whitening.whiten(_read(spark, folder, "embeddings"))
