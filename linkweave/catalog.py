@@ -25,7 +25,9 @@ from linkweave.operators import (
     keyed,
     paths,
     quality,
+    ranking,
     resolve,
+    similar,
 )
 from linkweave.plans import link_graph as graph_job
 from linkweave.sources import dumps, kv, sinks
@@ -138,9 +140,27 @@ def edges_titled(spark: SparkSession, folder: str) -> DataFrame:
     return degrees.edges_titled(*_graph_inputs(spark, folder))
 
 
+def page_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.page_rank(_edges(spark, folder))
+
+
+def page_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.page_closeness(_edges(spark, folder))
+
+
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return similar.related_pages(_edges(spark, folder))
+
+
 # Redirect and title health.
 
 
+def near_title_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles that links name but no page has, with the existing titles that they probably mean."""
+    missing = degrees.red_links(*_graph_inputs(spark, folder)).select("title", "links")
+    return similar.near_title_matches(missing, resolve.title_map(T.page(spark, folder), T.redirect(spark, folder)))
+
+
 def redirect_resolution_rate(spark: SparkSession, folder: str) -> DataFrame:
     return quality.redirect_resolution_rate(T.page(spark, folder), T.redirect(spark, folder))
 

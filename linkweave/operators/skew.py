@@ -1,7 +1,7 @@
 """Joins and counts that stay balanced when a few keys carry most of the rows.
 
 Many-to-one joins leave hot keys to adaptive execution, see :func:`lookup_join`. Stored
-arcs, which are bucketed once and joined often, keep hot sources apart by a count: a key is
+arcs, which are bucketed once and joined often, split hot sources by a count: a key is
 *hot* when it alone holds at least a quarter of an average partition. The counts add up to
 the row total, so at most ``4 * partitions`` keys can be hot, however large the data.
 """
@@ -30,18 +30,19 @@ def hot_keys(
 ) -> DataFrame:
     """Non-null keys of ``df`` that hold at least ``share_of_partition`` of an average partition.
 
-    At most ``partitions / share_of_partition`` keys qualify. The result is
-    checkpointed, so its two uses do not recount.
+    ``share`` tells how many times that many rows a key has. At most
+    ``partitions / share_of_partition`` keys qualify. The result is checkpointed, so its
+    uses do not recount.
     """
     cols = _key_list(keys)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = df.select(F.count("*")).scalar()
+    total = df.count()
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
     counts = df.where(present).groupBy(*cols).agg(F.count("*").alias("_rows"))
-    limit = total * F.lit(share_of_partition / n)
-    return cut_lineage(counts.where(F.col("_rows") >= limit).select(*cols))
+    share = F.col("_rows") / F.lit(max(total, 1) * share_of_partition / n)
+    return cut_lineage(counts.select(*cols, share.alias("share")).where("share >= 1"))
 
 
 def lookup_join(

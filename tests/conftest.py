@@ -20,8 +20,13 @@ def data_root() -> str:
     return root
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library too.
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("linkweave-tests")
