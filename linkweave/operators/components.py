@@ -78,33 +78,34 @@ def weakly_connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def _least_labels(parts: list[DataFrame]) -> DataFrame:
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return cut_lineage(every.groupBy("id").agg(F.min("label").alias("label")))
+
+
 def _propagate_min(vertices: DataFrame, arcs: StoredArcs) -> DataFrame:
-    """Smallest id that reaches each vertex along ``arcs`` (src -> dst) inside its group.
+    """``(id, label)``: the smallest id that reaches each vertex along ``arcs``, itself included.
 
-    ``vertices`` holds ``(id, g1, g2)``; ``arcs`` only join vertices of one group.
-    Propagation is frontier-driven: only vertices whose label improved in the last
-    round offer it along their arcs, so late rounds touch a small part of the graph.
+    A vertex starts with its own id as label. Each step offers the labels that changed in
+    the last one along their arcs, and stores the labels that an offer improves, and only those.
+    Changes are merged into one label per vertex now and then, so that a step reads few parts.
     """
-    label = cut_lineage(vertices.select("id", F.col("id").alias("label")))
-    frontier = label
+    own = vertices.select("id", F.col("id").alias("label"))
+    frontier, known = own, []
     while True:
-        offers = (
-            follow(frontier, arcs, "id")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("offer"))
-        )
-        improved = F.coalesce(F.col("offer") < F.col("label"), F.lit(False))
-        label = cut_lineage(
-            label.join(offers, "id", "left").select(
-                "id",
-                F.when(improved, F.col("offer")).otherwise(F.col("label")).alias("label"),
-                improved.alias("improved"),
-            )
-        )
-        frontier = label.where("improved").select("id", "label")
+        offers = follow(frontier, arcs, "id").where(F.col("label") < F.col("dst"))
+        both = offers.select(F.col("dst").alias("id"), F.col("label").alias("offer"), F.lit(None).cast("long").alias("label"))
+        for change in known:
+            both = both.unionByName(change.select("id", F.lit(None).cast("long").alias("offer"), "label"))
+        best = both.groupBy("id").agg(F.min("offer").alias("offer"), F.min("label").alias("label"))
+        # A vertex without an earlier change still has its own id, which every offer improves.
+        better = best.where(F.col("offer") < F.coalesce("label", "id")).select("id", F.col("offer").alias("label"))
+        frontier = cut_lineage(better)
         if frontier.isEmpty():
-            return label.select("id", "label")
-        label = label.select("id", "label")
+            return _least_labels([own, *known])
+        known = [*known, frontier] if len(known) < 3 else [_least_labels([*known, frontier])]
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
@@ -138,9 +139,9 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
         back = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         # Each direction's arcs are stored for the round (bucketed by source, hot
         # sources spread), so propagation steps shuffle only the changed labels.
-        with stored_arcs(arcs, "scc_forward", n) as fwd_arcs:
+        with stored_arcs(arcs, "scc_forward", n, distinct=False) as fwd_arcs:
             forward = _propagate_min(live, fwd_arcs).withColumnRenamed("label", "fw")
-        with stored_arcs(back, "scc_backward", n) as bwd_arcs:
+        with stored_arcs(back, "scc_backward", n, distinct=False) as bwd_arcs:
             backward = _propagate_min(live, bwd_arcs).withColumnRenamed("label", "bw")
         labels = cut_lineage(forward.join(backward, "id"))
         done = labels.where(F.col("fw") == F.col("bw")).select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators import resolve
+from linkweave.operators import resolve, skew
 from linkweave.operators.resolve import with_resolve_ctes
 
 
@@ -124,7 +124,8 @@ def interwiki_redirects(page: DataFrame, redirect: DataFrame) -> DataFrame:
     direct = resolve.direct_ids_by_title(page).select(
         F.col("title").alias("rd_title"), F.col("page_id").alias("target_id")
     )
-    resolved = resolve.redirect_targets(page, redirect).join(direct, "rd_title")
+    # Many redirects may name one popular title.
+    resolved = skew.lookup_join(resolve.redirect_targets(page, redirect), direct, "rd_title")
     marked = (
         redirect.where(
             (F.col("rd_namespace") == resolve.CONTENT_NAMESPACE)

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave import schemas
 from linkweave.operators import positions, resolve
 from linkweave.plans.stages import Stages
+from linkweave.session import cut_lineage
 from linkweave.sources import dumps, sinks
 
 WIKI = ["wiki"]
@@ -32,23 +32,20 @@ STAGE_ORDER = ("page", "redirect", "pagelinks", "redirect_resolved", "title_map"
 def ingest_table(dump_lines: DataFrame, table: str, path: str) -> None:
     """Decode one table's dumps once and write rows, rejects and per-file counts.
 
-    The decoded tuples are persisted for the three writes; a lost executor's blocks
-    are recomputed from the dump lines.
+    The decoded tuples go to the shared checkpoint folder for the three writes, so a lost
+    executor takes none of them with it.
     """
     schema = schemas.DUMP_TABLES[table]
-    decoded = dumps.decoded_tuples(dump_lines, table).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ok = F.col("reason").isNull()
-        rows = decoded.where(ok).select("wiki", *schema.fieldNames())
-        rows.write.mode("errorifexists").partitionBy("wiki").parquet(f"{path}/rows")
-        decoded.where(~ok).select("dump_file", "line_no", "tuple_no", "reason").write.mode(
-            "errorifexists"
-        ).parquet(f"{path}/rejects")
-        decoded.groupBy("dump_file").agg(
-            F.count_if(ok).alias("tuples_ok"), F.count_if(~ok).alias("tuples_rejected")
-        ).write.mode("errorifexists").parquet(f"{path}/counts")
-    finally:
-        decoded.unpersist()
+    decoded = cut_lineage(dumps.decoded_tuples(dump_lines, table))
+    ok = F.col("reason").isNull()
+    rows = decoded.where(ok).select("wiki", *schema.fieldNames())
+    rows.write.mode("errorifexists").partitionBy("wiki").parquet(f"{path}/rows")
+    decoded.where(~ok).select("dump_file", "line_no", "tuple_no", "reason").write.mode(
+        "errorifexists"
+    ).parquet(f"{path}/rejects")
+    decoded.groupBy("dump_file").agg(
+        F.count_if(ok).alias("tuples_ok"), F.count_if(~ok).alias("tuples_rejected")
+    ).write.mode("errorifexists").parquet(f"{path}/counts")
 
 
 def read_rows(spark: SparkSession, stage_path: str, table: str) -> DataFrame:

@@ -48,39 +48,47 @@ def dump_file_name(wiki: str, date: str, table: str) -> str:
     return f"{wiki}-{date}-{table}.sql.gz"
 
 
+def _placed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``(dump_file, line, _row)``: within a file, ``_row`` rises by one from line to line."""
+    text = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
+    return text.select(
+        F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1).alias("dump_file"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Replace ``_row`` by the line number, counted from 1 in each file.
+
+    The first rows are one small row per file, joined back by broadcast.
+    """
+    firsts = lines.groupBy("dump_file").agg(F.min("_row").alias("_first"))
+    return lines.join(F.broadcast(firsts), "dump_file").withColumn("line_no", F.col("_row") - F.col("_first") + 1)
+
+
 def read_dump_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read raw gzip dump files into ``(dump_file, line_no, line)``.
 
     Spark decompresses ``.gz`` itself. A gzip file cannot be split, so each file is
-    read in order by one task; the line number is the row's place in that task,
-    counted from the file's first row. Several small files may share a task, so the
-    first row of each (task, file) is found with a small aggregate of one row per
-    file, joined back by broadcast.
+    read in order by one task, and a line's number is its place in that task, counted from the
+    file's first row. Finding the first rows reads the files once more; a job
+    on many or large dumps is better off with :func:`store_dump_files`.
     """
-    text = (
-        spark.read.text(list(paths) if not isinstance(paths, str) else paths)
-        .withColumn("_path", F.col("_metadata.file_path"))
-        .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_task", F.spark_partition_id())
-    )
-    firsts = text.groupBy("_path", "_task").agg(F.min("_row").alias("_first"))
-    return text.join(F.broadcast(firsts), ["_path", "_task"]).select(
-        F.regexp_extract(F.col("_path"), r"([^/]+)$", 1).alias("dump_file"),
-        (F.col("_row") - F.col("_first") + 1).alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    return _numbered(_placed_lines(spark, paths)).select("dump_file", "line_no", "line")
 
 
 def store_dump_files(spark: SparkSession, paths: str | Sequence[str], out: str) -> DataFrame:
     """Read gzip dumps once and store their lines under the new folder ``out``, by table.
 
     One task has to unzip a whole file, but not to decode it: the lines are spread over
-    all tasks, and a job on one table reads that table's lines only.
+    all tasks, and a job on one table reads that table's lines only. Lines are stored with
+    their place in the task that read them, and numbered from the stored places.
     """
-    lines = with_file_parts(read_dump_files(spark, paths)).drop("wiki", "dump_date")
+    lines = with_file_parts(_placed_lines(spark, paths)).drop("wiki", "dump_date")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines.repartition(tasks, "dump_file", "line_no").write.partitionBy("table_name").parquet(out)
-    return spark.read.parquet(out)
+    lines.repartition(tasks, "dump_file", "_row").write.partitionBy("table_name").parquet(out)
+    return _numbered(spark.read.parquet(out)).select("dump_file", "line_no", "line", "table_name")
 
 
 def dump_scan(dump_lines: DataFrame, wiki: str, date: str, table: str) -> DataFrame:
@@ -100,10 +108,12 @@ def statement_lines(dump_lines: DataFrame) -> DataFrame:
     return dump_lines.where(F.col("line").startswith(mysql.INSERT_PREFIX))
 
 
-def _tuples_with_cut(dump_lines: DataFrame) -> DataFrame:
+def _tuples_with_cut(dump_lines: DataFrame, fields: bool = False) -> DataFrame:
     """Every complete tuple of every statement, plus one row per cut-off tuple.
 
-    Columns: dump_file, line_no, tuple_no, tuple (null for a cut-off tuple), cut.
+    Columns: dump_file, line_no, tuple_no, tuple (null for a cut-off tuple), cut, and
+    ``fields`` if asked for. Fields are split before the tuples become rows, so that each is
+    split once, however many filters and columns later use them.
     """
     lines = statement_lines(dump_lines).select(
         "dump_file", "line_no", mysql.values_text(F.col("line")).alias("_values")
@@ -119,15 +129,16 @@ def _tuples_with_cut(dump_lines: DataFrame) -> DataFrame:
         "_matches",
         mysql.has_cut_tuple(F.col("_values"), F.col("_matches")).alias("_cut"),
     )
-    bodies = F.transform(F.col("_matches"), lambda m: F.struct(mysql.tuple_body(m).alias("tuple"), F.lit(False).alias("cut")))
-    cut_row = F.array(F.struct(F.lit(None).cast("string").alias("tuple"), F.lit(True).alias("cut")))
+    split = (lambda body: [mysql.split_fields(body).alias("fields")]) if fields else (lambda body: [])
+    row = lambda body, cut: F.struct(body.alias("tuple"), F.lit(cut).alias("cut"), *split(body))
+    bodies = F.transform(F.transform("_matches", mysql.tuple_body), lambda body: row(body, False))
+    cut_row = F.array(row(F.lit(None).cast("string"), True))
     every = F.when(F.col("_cut"), F.concat(bodies, cut_row)).otherwise(bodies)
     return matched.select("dump_file", "line_no", F.posexplode(every).alias("_i", "_t")).select(
         "dump_file",
         "line_no",
         (F.col("_i") + 1).cast("int").alias("tuple_no"),
-        F.col("_t.tuple").alias("tuple"),
-        F.col("_t.cut").alias("cut"),
+        *[F.col(f"_t.{name}") for name in ("tuple", "cut", *(["fields"] if fields else []))],
     )
 
 
@@ -140,11 +151,9 @@ def dump_to_rows(dump_lines: DataFrame) -> DataFrame:
 
 def _decoded(tuples: DataFrame, schema: T.StructType) -> DataFrame:
     """Decode tuple text into ``schema``'s columns and a ``reason`` (null when valid)."""
-    fields = mysql.split_fields(F.col("tuple"))
-    with_fields = tuples.withColumn("_fields", fields)
     values, fits = [], []
     for i, field in enumerate(schema.fields):
-        value, ok = mysql.decode_field(F.get(F.col("_fields"), i), field.dataType)
+        value, ok = mysql.decode_field(F.get(F.col("fields"), i), field.dataType)
         values.append(value.alias(field.name))
         fits.append(ok)
     all_fit = fits[0]
@@ -152,11 +161,11 @@ def _decoded(tuples: DataFrame, schema: T.StructType) -> DataFrame:
         all_fit = all_fit & ok
     reason = (
         F.when(F.col("cut"), F.lit(INCOMPLETE))
-        .when(F.size("_fields") != len(schema.fields), F.lit(FIELD_COUNT))
-        .when(~mysql.fields_cover(F.col("tuple"), F.col("_fields")) | ~all_fit, F.lit(BAD_VALUE))
+        .when(F.size("fields") != len(schema.fields), F.lit(FIELD_COUNT))
+        .when(~mysql.fields_cover(F.col("tuple"), F.col("fields")) | ~all_fit, F.lit(BAD_VALUE))
     )
-    keep = [c for c in tuples.columns if c not in ("tuple", "cut")]
-    return with_fields.select(*keep, *values, reason.alias("reason"))
+    keep = [c for c in tuples.columns if c not in ("tuple", "cut", "fields")]
+    return tuples.select(*keep, *values, reason.alias("reason"))
 
 
 def decoded_tuples(dump_lines: DataFrame, table: str) -> DataFrame:
@@ -166,7 +175,7 @@ def decoded_tuples(dump_lines: DataFrame, table: str) -> DataFrame:
     stored_by_table = "table_name" in dump_lines.columns
     name = F.col("table_name") if stored_by_table else F.regexp_extract("dump_file", FILE_NAME, 3)
     own = dump_lines.where(name == table)
-    tuples = with_file_parts(_tuples_with_cut(own))
+    tuples = with_file_parts(_tuples_with_cut(own, fields=True))
     return _decoded(tuples, schema)
 
 

@@ -3,7 +3,13 @@
 Each writer writes into a new staging folder beside the target and moves the
 finished folder into place only after Spark's job commit wrote ``_SUCCESS``. On
 HDFS-like stores the move is atomic; readers either see the whole output or none.
-An existing target is never replaced.
+An existing target is never overwritten.
+
+An output that is written again and again is a folder of versions. A new version is
+moved in beside the earlier ones once it is whole, and readers take the latest. At no
+moment is there no output, a failed write leaves the earlier version as it is, and whoever
+still reads that version can finish. Nothing is deleted; earlier versions can go as the
+storage's own rules have it.
 """
 
 from __future__ import annotations
@@ -103,6 +109,39 @@ def write_key_ordered(df: DataFrame, path: str, key: str, partition_by: Sequence
     )
 
 
+VERSION = "version-"
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the latest whole version under ``root``; None if there is none."""
+    fs, pattern = session.hadoop_fs(spark, f"{root.rstrip('/')}/{VERSION}*/_SUCCESS")
+    found = [str(status.getPath().getParent().toString()) for status in fs.globStatus(pattern) or []]
+    return max(found, key=lambda path: int(path.rpartition(VERSION)[2]), default=None)
+
+
+def write_version(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
+    """Run ``write(staging_path)`` and make its committed result the latest version under ``root``."""
+    last = latest_version(spark, root)
+    number = int(last.rpartition(VERSION)[2]) + 1 if last else 1
+    return staged_write(spark, f"{root.rstrip('/')}/{VERSION}{number:09d}", write)
+
+
+def replace_csv(df: DataFrame, root: str) -> str:
+    """Write ``df`` as headerless CSV that takes the place of what ``root`` held so far."""
+    return write_version(df.sparkSession, root, lambda target: df.write.options(**CSV_OPTIONS).csv(target))
+
+
+def read_latest_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """What :func:`replace_csv` wrote last under ``root``."""
+    path = latest_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no extract in {root}")
+    return read_csv(spark, path, schema)
+
+
+LINK_EXTRACT_SCHEMA = T.StructType(
+    [T.StructField("pl_title", T.StringType()), T.StructField("pl_from", T.LongType())]
+)
 TITLE_MAP_CSV_SCHEMA = T.StructType(
     [T.StructField("title", T.StringType()), T.StructField("page_id", T.LongType())]
 )

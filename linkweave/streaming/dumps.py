@@ -8,7 +8,6 @@ batches finished, so a restart neither loses nor repeats a tuple.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,15 +45,10 @@ def start_link_ingest(
     """Decode pagelinks statements of each batch into the two batch logs."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        decoded = dumps.decoded_tuples(batch, "pagelinks").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ok = F.col("reason").isNull()
-            rows = decoded.where(ok).select(*LINK_ROW_SCHEMA.fieldNames())
-            batch_log.write_batch(rows, rows_sink, batch_id)
-            bad = decoded.where(~ok).select(*REJECT_SCHEMA.fieldNames())
-            batch_log.write_batch(bad, rejects_sink, batch_id)
-        finally:
-            decoded.unpersist()
+        decoded = session.cut_lineage(dumps.decoded_tuples(batch, "pagelinks"))
+        ok = F.col("reason").isNull()
+        batch_log.write_batch(decoded.where(ok).select(*LINK_ROW_SCHEMA.fieldNames()), rows_sink, batch_id)
+        batch_log.write_batch(decoded.where(~ok).select(*REJECT_SCHEMA.fieldNames()), rejects_sink, batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
     if available_now:

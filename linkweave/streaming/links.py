@@ -4,6 +4,11 @@ The title lookup (one row per title, smallest id) is built once from the fixed
 page and redirect tables and checkpointed, so each micro-batch joins against the
 materialized lookup instead of recomputing it. Both jobs keep their progress in a
 checkpoint folder, so a restarted query resumes after the last finished batch.
+
+One title may be the target of a large share of all links. Edges are resolved batch by batch
+as ordinary joins, in which Spark splits such a title over several tasks (a join inside
+the stream's own plan can't be split). Counts are kept per title, added up within tasks
+first, and only the counts of a batch are joined with the lookup.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linkweave import schemas, session
-from linkweave.operators import resolve
+from linkweave.operators import resolve, skew
 from linkweave.streaming import batch_log
 
 EDGE_SCHEMA = T.StructType(
@@ -24,6 +29,8 @@ IN_DEGREE_SCHEMA = T.StructType(
     [T.StructField("page_id", T.LongType()), T.StructField("links", T.LongType())]
 )
 
+TITLE_COUNT_SCHEMA = T.StructType([*IN_DEGREE_SCHEMA.fields, T.StructField("pl_title", T.StringType())])
+
 
 def link_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream pagelinks rows from Parquet files arriving under ``path`` (a folder or a file)."""
@@ -40,59 +47,49 @@ def materialized_lookup(page: DataFrame, redirect: DataFrame) -> DataFrame:
     return session.cut_lineage(lookup.withColumnRenamed("title", "pl_title"))
 
 
-def resolved_stream(links: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Stream-static join of content links with the lookup: ``(to_id, from_id)``."""
-    return resolve.links_main(links).join(lookup, "pl_title").select(
-        F.col("page_id").alias("to_id"), F.col("pl_from").alias("from_id")
-    )
+def _start(stream: DataFrame, emit, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(emit)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_link_resolution(
     links: DataFrame, lookup: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append resolved edges to the Parquet table ``sink``; exactly once through ``checkpoint``."""
-    writer = (
-        resolved_stream(links, lookup)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
+    """Append resolved edges to the batch log at ``sink``; exactly once through ``checkpoint``."""
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        edges = skew.lookup_join(batch, lookup, "pl_title").select(
+            F.col("page_id").alias("to_id"), F.col("pl_from").alias("from_id")
+        )
+        batch_log.write_batch(edges, sink, batch_id)
+
+    return _start(resolve.links_main(links), emit, checkpoint, available_now)
 
 
 def read_edge_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The edges a link-resolution query committed (its sink log skips partial batches)."""
-    return spark.read.schema(EDGE_SCHEMA).parquet(sink)
+    """The edges of all batches that a link-resolution query committed."""
+    return batch_log.read_batches(spark, sink, EDGE_SCHEMA).drop("batch_id")
 
 
 def start_in_degree(
     links: DataFrame, lookup: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Running count of resolved links per target page.
+    """Running count of resolved links per title, with the page that the title leads to.
 
     The counts live in Spark's checkpointed state store; each batch's changed counts
     go to the batch log at ``sink``.
     """
-    counts = resolved_stream(links, lookup).groupBy(F.col("to_id").alias("page_id")).agg(
-        F.count("*").alias("links")
-    )
+    counts = resolve.links_main(links).where("pl_title is not null").groupBy("pl_title").agg(F.count("*").alias("links"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch_log.write_batch(batch.select("page_id", "links"), sink, batch_id)
+        known = batch.join(lookup, "pl_title").select(*TITLE_COUNT_SCHEMA.fieldNames())
+        batch_log.write_batch(known, sink, batch_id)
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(emit)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(counts, emit, checkpoint, available_now, "update")
 
 
 def read_in_degree(spark: SparkSession, sink: str) -> DataFrame:
-    """Latest count per page from the batch log."""
-    log = batch_log.read_batches(spark, sink, IN_DEGREE_SCHEMA)
-    return log.groupBy("page_id").agg(F.max_by("links", "batch_id").alias("links"))
+    """Latest count per page from the batch log: the sum over the titles that lead to it."""
+    log = batch_log.read_batches(spark, sink, TITLE_COUNT_SCHEMA)
+    latest = log.groupBy("page_id", "pl_title").agg(F.max_by("links", "batch_id").alias("links"))
+    return latest.groupBy("page_id").agg(F.sum("links").alias("links"))
