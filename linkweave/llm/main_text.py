@@ -9,7 +9,7 @@ article are never taken for template, so repeated articles keep their text.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments
 are also known by their tag or class. If a page marks its article, only text within it
-counts.
+counts, and lists and tables in it are not taken for template.
 
 Defined cases: null or empty html gives an empty text; a page without a host is only
 cleaned by tag and class; unclosed tags end with their parent, and an unclosed comment or
@@ -39,7 +39,7 @@ MARKUP = re.compile(
     r"|<[!?/][^>]*+>",
     re.S | re.I,
 )
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong"
@@ -48,11 +48,22 @@ INLINE = frozenset(
 CONTAINERS = frozenset("aside details div dl fieldset figure footer form header nav ol section table ul".split())
 FURNITURE = frozenset("aside button dialog footer form head menu nav select svg".split())
 FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav"
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav"
     r"|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe)(?:$|[\s_-])",
+    r"|subscribe)(?:$|[_-])",
     re.I,
 )
+LAYOUT_NAME = re.compile(r"(?:^|[_-])(?:no|not|has|with|without)[_-]", re.I)  # says what stands beside an element
+
+
+def is_furniture(tag: str, attributes: list[tuple[str, str]]) -> bool:
+    """Whether one of an element's names says that it isn't part of the article.
+
+    The id of a heading or paragraph is a mark for links, made from its text, and says nothing.
+    """
+    text_block = tag == "p" or (len(tag) == 2 and tag[0] == "h" and tag[1].isdigit())
+    names = (n for kind, value in attributes if kind != "id" or not text_block for n in value.split())
+    return any(FURNITURE_NAME.search(n) and not LAYOUT_NAME.search(n) for n in names)
 
 
 class Element:
@@ -81,7 +92,7 @@ def read_page(page: str, template: Set[int] = frozenset(), site: int = 0) -> tup
             if done.tag in CONTAINERS:
                 signed = value - (1 << 64) if value >> 63 else value
                 hashes.add(signed)
-                if signed in template:
+                if signed in template and not done.article:
                     del parts[done.start :]
             if done.tag not in INLINE:
                 parts.append((" ", done.article))
@@ -118,12 +129,12 @@ def read_page(page: str, template: Set[int] = frozenset(), site: int = 0) -> tup
         if tag in EMPTY or m["more"].endswith("/"):
             continue
         parent = open_[-1]
-        names = " ".join("".join(n) for n in NAMES.findall(m["more"]))
-        article = parent.article or tag in ("article", "main") or names == "main"
+        attributes = [(n[0].lower(), "".join(n[1:])) for n in NAMES.findall(m["more"])]
+        article = parent.article or tag in ("article", "main") or [v for _, v in attributes] == ["main"]
         furniture = tag in FURNITURE or (tag == "header" and not parent.article)
-        named = tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAME.search(names))
+        named = tag not in ("html", "body", "article", "main") and is_furniture(tag, attributes)
         open_.append(Element(tag, len(parts), parent.hidden or furniture or named, article, site))
-    text(page[at:])
+    text(page[at:].partition("<!--")[0])
     close(1)
     marked = any(article and piece.strip() for piece, article in parts)
     main = "".join(piece if article or not marked else " " for piece, article in parts)

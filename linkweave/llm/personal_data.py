@@ -4,7 +4,7 @@ Patterns with checks find e-mail addresses, IP addresses, payment cards and phon
 numbers. These seed a graph of contexts (the two words before an identifier) and
 identifiers. In each round a context is scored by the share of its identifiers that are
 known; every reliable context makes its other identifiers known, which in turn score
-further contexts. A last pass over the texts marks the identifiers that follow a reliable
+further contexts, until a round adds none. A last pass over the texts marks the identifiers that follow a reliable
 context although no pattern fits them, such as a phone number without its country code.
 
 Contexts grow with the corpus, so they stay a table that is joined to the identifiers, and
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.llm.columns import brought_back, pick, set_aside, with_results
-from linkweave.llm.spans import SPAN, find_spans, overlaps, replace_spans
+from linkweave.llm.spans import SPAN, covered, find_spans, outside, replace_spans
 from linkweave.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -36,7 +36,6 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IDENTIFIER = r"(?<!\S)(?=\S*[0-9@])\S++(?: (?=\S*[0-9])\S++)*+"
 
-ROUNDS = 3
 LEAST_KNOWN = 4
 CONFIDENCE = 0.8
 
@@ -83,27 +82,32 @@ def _identifiers(text: Column) -> Column:
             (s["start"] + lead).alias("start"),
             (s["end"] - tail).alias("end"),
             F.substring(s["value"], lead + 1, F.greatest(F.lit(0), size - lead - tail)).alias("value"),
-            F.lower(F.trim(F.regexp_extract(s["before"], r"(?:\S+\s+)?\S+\s*$", 0))).alias("context"),
+            F.lower(s["before"]).alias("context"),
         )
 
-    found = F.transform(find_spans(F.coalesce(text, F.lit("")), IDENTIFIER, "", context=40), trimmed)
+    found = F.transform(find_spans(F.coalesce(text, F.lit("")), IDENTIFIER, "", context=2), trimmed)
     return F.filter(
         found, lambda s: (s["context"] != "") & s["value"].rlike("@|[0-9](?:[^0-9]*+[0-9]){3}") & (s["start"] < s["end"])
     )
 
 
+def _of_no_kind(found: Column) -> Column:
+    return F.transform(found, lambda s: F.struct(s["start"], s["end"], F.lit("").alias("kind"), s["value"], s["context"]))
+
+
 def reliable_contexts(docs: DataFrame) -> DataFrame:
     """``(context, common)``: contexts that mostly precede personal data, each with its commonest kind."""
     both = docs.select(pattern_spans(F.col("text")).alias("known"), _identifiers(F.col("text")).alias("found"))
-    each = both.where(F.size("found") > 0).select("known", F.explode("found").alias("one"))
-    kind = F.filter("known", lambda k: (k["start"] < F.col("one.end")) & (F.col("one.start") < k["end"]))
+    # Kinds are found before identifiers become rows, which then needn't carry a text's spans.
+    marked = F.arrays_zip(F.col("found").alias("one"), covered(_of_no_kind(F.col("found")), F.col("known")).alias("kind"))
+    each = both.where(F.size("found") > 0).select(F.explode(marked).alias("m"))
     graph = cut_lineage(
-        each.select("one.context", "one.value", F.try_element_at(kind, F.lit(1))["kind"].alias("kind"))
+        each.select("m.one.context", "m.one.value", "m.kind")
         .groupBy("context", "value")
         .agg(F.max("kind").alias("kind"))
     )
     chosen = None
-    for _ in range(ROUNDS):
+    while True:
         known = graph.select("value", "kind")
         if chosen is not None:
             led = graph.join(chosen.hint("rebalance"), "context").select("value", F.col("common").alias("kind"))
@@ -121,8 +125,13 @@ def reliable_contexts(docs: DataFrame) -> DataFrame:
         )
         most = F.greatest(*KINDS)
         common = F.coalesce(*[F.when(F.col(k) == most, F.lit(k)) for k in KINDS])
-        chosen = cut_lineage(scores.select("context", common.alias("common")))
-    return chosen
+        if chosen is not None:
+            # What was reliable once stays so; known identifiers only become more.
+            scores = scores.join(chosen.hint("rebalance"), "context", "left_anti")
+        new = cut_lineage(scores.select("context", common.alias("common")))
+        if new.isEmpty():
+            return new if chosen is None else chosen
+        chosen = new if chosen is None else chosen.unionByName(new)
 
 
 def _text_key(text: Column) -> Column:
@@ -136,9 +145,9 @@ def spans_by_context(docs: DataFrame) -> DataFrame:
         pattern_spans(F.col("text")).alias("known"),
         _identifiers(F.col("text")).alias("found"),
     )
-    new = F.filter("found", lambda s: ~overlaps(s, F.col("known")))
-    each = both.where(F.size("found") > 0).select("text_key", F.explode(new).alias("one"))
-    led = each.select("text_key", "one.*").join(reliable_contexts(docs).hint("rebalance"), "context")
+    new = outside(_of_no_kind(F.col("found")), F.col("known"))
+    each = both.where(F.size("found") > 0).select("text_key", F.explode(new).alias("one")).select("text_key", "one.start", "one.end", "one.value", "one.context")
+    led = each.join(reliable_contexts(docs).hint("rebalance"), "context")
     spans = F.array_sort(F.collect_set(F.struct("start", "end", "value", "common", "context")))
     ordered = F.transform(
         spans,

@@ -138,6 +138,39 @@ def test_secrets_and_random_strings(documents):
     assert by_id(secret_strings.redact_secrets(documents(texts[80])), "text")[0] == '[secret]" [secret] [secret]'
 
 
+def test_p_values_of_random_strings_are_uniform(spark):
+    # Made-up random strings for the test.
+    own = random.Random(8)
+    for alphabet, n in [(secret_strings.BASE_64, 20), (secret_strings.BASE_64, 64), (secret_strings.BASE_16, 32)]:
+        rows = [("".join(own.choice(alphabet) for _ in range(n)),) for _ in range(4000)]
+        tested = spark.createDataFrame(rows, "s string").select(secret_strings._tested(F.col("s"))["p"].alias("p"))
+        p = np.array([r["p"] for r in tested.collect()])
+        for level in (0.01, 0.1, 0.5, 0.9):
+            assert abs((p <= level).mean() - level) < 4 * (level * (1 - level) / len(p)) ** 0.5 + 0.01
+
+
+def test_many_spans_equal_plain_python(spark, documents):
+    # Made-up addresses for the test.
+    own = random.Random(9)
+    pieces = ["é", "a@b.co", "12.3.4.5", "token=abcdefghijklmn", " ", "\n", "AKIA" + "Q" * 16, "0123456789abcdef", "x"]
+    texts = ["".join(own.choice(pieces) for _ in range(n)) for n in (0, 1, 127, 128, 129, 3000)]
+    mails = lambda t: [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", t)]
+    found = by_id(personal_data.find_personal_data(documents(*texts)), "pattern_spans")
+    secrets = by_id(secret_strings.find_secrets(documents(*texts)), "known_spans")
+    left = by_id(secret_strings.redact_secrets(documents(*texts), "#"), "text")
+    hidden = by_id(secret_strings.find_secrets(documents(*texts)), "random_spans")
+    for i, text in enumerate(texts):
+        assert [(s["start"], s["end"]) for s in found[i] if s["kind"] == "email"] == mails(text)
+        spans = sorted((s["start"], s["end"]) for s in [*secrets[i], *hidden[i]])
+        out, at = [], 0
+        for a, b in spans:
+            out += [text[at:a], "#"] if a >= at else []
+            at = max(at, b)
+        assert left[i] == "".join(out) + text[at:]
+        known = [(s["start"], s["end"]) for s in secrets[i]]
+        assert not any(a["start"] < e and s < a["end"] for a in hidden[i] for s, e in known)
+
+
 def test_rare_random_strings_need_no_plain_words(documents):
     # Made-up secrets among made-up slugs and names for the test.
     own = random.Random(5)
@@ -179,7 +212,22 @@ def test_main_text_leaves_templates_out(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
     assert [got[i] for i in range(20)] == [f"Story {i} & more x" for i in range(20)]
-    assert (got[20], got[21], got[22]) == ("", "T one two", "a < b <!-- open")
+    assert (got[20], got[21], got[22]) == ("", "T one two", "a < b")
+
+
+def test_main_text_keeps_articles_whole(spark):
+    shared = "<ul><li>one shared list</li></ul>"
+    cases = {
+        '<div class="content no-sidebar"><p>Story</p></div>': "Story",
+        '<div class="layout-with-sidebar"><p>Story</p><div class="site-sidebar">no</div></div>': "Story",
+        '<article><h2 id="related-work">Related work</h2><p id="share">It is.</p></article>': "Related work It is.",
+        '<article><h2 class="related">no</h2><p>Text<!-- draft note': "Text",
+        **{f"<article><p>Item {i}</p>{shared}</article>": f"Item {i} one shared list" for i in range(12)},
+    }
+    rows = [(i, "http://h.example/x", page) for i, page in enumerate(cases)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert [got[i] for i in range(len(rows))] == list(cases.values())
 
 
 def test_main_text_knows_templates_of_sections_on_large_hosts(spark):
