@@ -18,7 +18,8 @@ document clean.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -31,7 +32,7 @@ from linkweave.llm.spans import replace_spans
 from linkweave.session import cut_lineage
 
 WINDOW = 13
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000  # about 200 MB of memory for the index of a block
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 BASE = 0x9E3779B97F4A7C15
 RUNS = "array<struct<first:int,last:int,start:int,end:int>>"
@@ -45,45 +46,63 @@ class Vocabulary(dict):
 
 
 class WindowSet:
-    """The windows of some benchmark items, by length: sorted hashes, words and items."""
+    """The windows of some benchmark items, by length, as places in one array of all their words.
 
-    def __init__(self, items: Sequence[tuple[str | None, str | None]]):
-        self.ids = [i for i, _ in items]
-        self.words = Vocabulary()
-        windows: dict[tuple[int, ...], set[int]] = {}
-        for n, (_, text) in enumerate(items):
+    Windows with the same words are one entry, which lists the items that hold it. An entry
+    costs a few dozen bytes, however long the window.
+    """
+
+    def __init__(self, items: Iterable[tuple[str | None, str | None]]):
+        self.ids, self.words, sizes = [], Vocabulary(), []
+        numbers = array("I")
+        for item_id, text in items:
             words = WORD.findall((text or "").encode().lower())
-            numbers = [self.words.setdefault(w, len(self.words) + 1) for w in words]
-            size = min(WINDOW, len(numbers))
-            for at in range(len(numbers) - size + 1 if size else 0):
-                windows.setdefault(tuple(numbers[at : at + size]), set()).add(n)
+            numbers.extend([self.words.setdefault(w, len(self.words) + 1) for w in words])
+            self.ids.append(item_id)
+            sizes.append(len(words))
+        self.numbers = np.array(numbers, np.uint32)
+        counts = np.array(sizes, np.int64)
+        ends = np.cumsum(counts)
+        owner = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         self.by_size = {}
-        for size in sorted({len(w) for w in windows}):
-            own = [w for w in windows if len(w) == size]
-            table = np.array(own, dtype=np.uint64)
-            hashes = table @ powers(BASE, size)
+        for size in sorted({min(WINDOW, n) for n in sizes if n}):
+            # Only items of at least WINDOW words have more than one window.
+            fits = counts >= WINDOW if size == WINDOW else counts == size
+            at = np.flatnonzero(fits[owner] & (np.arange(len(owner)) + size <= ends[owner]))
+            hashes = window_hashes(self.numbers, size)[at]
             order = np.argsort(hashes, kind="stable")
-            self.by_size[size] = hashes[order], table[order], [windows[own[i]] for i in order]
-
-    def find(self, numbers: np.ndarray):
+            hashes, at = hashes[order], at[order]
+            new = np.ones(len(at), bool)
+            new[1:] = hashes[1:] != hashes[:-1]
+            for i in range(size):
+                new[1:] |= self.numbers[at[1:] + i] != self.numbers[at[:-1] + i]
+            first = np.flatnonzero(new)
+            self.by_size[size] = hashes[first], at[first], np.append(first, len(at)), owner[at]
+
+    def find(self, numbers: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """``(position, size, items)`` of every window that occurs in the word numbers."""
-        up, down = powers(BASE, len(numbers)), powers(pow(BASE, -1, 2**64), len(numbers))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers * up, dtype=np.uint64)])
-        for size, (hashes, table, items) in self.by_size.items():
+        for size, (hashes, places, bounds, items) in self.by_size.items():
             if len(numbers) < size:
                 continue
-            seen = (sums[size:] - sums[:-size]) * down[: len(numbers) - size + 1]
+            seen = window_hashes(numbers, size)
             at = np.searchsorted(hashes, seen)
             at[at == len(hashes)] = 0
             for position in np.flatnonzero(hashes[at] == seen):
                 own = numbers[position : position + size]
                 k = at[position]
                 while k < len(hashes) and hashes[k] == seen[position]:
-                    if np.array_equal(table[k], own):
-                        yield int(position), size, items[k]
+                    if np.array_equal(self.numbers[places[k] : places[k] + size], own):
+                        yield int(position), size, items[bounds[k] : bounds[k + 1]]
                     k += 1
 
 
+def window_hashes(numbers: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` numbers from each position on, the same wherever they stand."""
+    up, down = powers(BASE, len(numbers)), powers(pow(BASE, -1, 2**64), len(numbers))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(numbers * up, dtype=np.uint64)])
+    return (sums[size:] - sums[:-size]) * down[: len(numbers) - size + 1]
+
+
 def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[:1] = 1
