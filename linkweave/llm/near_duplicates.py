@@ -14,9 +14,10 @@ members are not all compared with each other:
 1. exact copies of a set are one member;
 2. every member is compared with the bucket's member of the smallest id;
 3. members that then still lie in other groups than that one's are searched for in the
-   group and its neighbours, held as an index from shingles to documents in blocks of
-   ``BLOCK_DOCS``. Only links leave a block, never the pairs compared, and no link between
-   groups is lost.
+   group and its neighbours. Both sides are cut into blocks of about ``BLOCK_BYTES`` of
+   text, and a task takes one block of either side: an index from shingles to documents,
+   and the documents to look up in it. Only links leave a task, never the pairs compared,
+   and no link between groups is lost.
 
 Defined cases: a null or empty text has an empty set and links with nothing; documents
 that share an id are one vertex; a document without an id is its own group and kept;
@@ -41,7 +42,7 @@ from linkweave.session import cut_lineage
 PER_SIDE = 10  # keys in each of the two collections
 HASHES = 3  # minhashes in a key
 PERCENT = 80
-BLOCK_DOCS = 1000
+BLOCK_BYTES = 4_000_000
 
 
 def shingle_sets(texts: list[bytes], hashes: WordHashes, width: int = 2) -> list[np.ndarray]:
@@ -191,15 +192,15 @@ class _Block:
 
 
 def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of those who ask, from rows sorted by hub and block, with the block's own rows first."""
+    """Links of those who ask, from rows sorted by tile, with the rows to index first."""
     hashes, place, block = WordHashes(), None, _Block()
     for batch in batches:
-        hubs, blocks, asks, ids, groups = (batch.column(i).to_pylist() for i in range(5))
-        texts, found = as_bytes(batch.column(5)), []
+        *tiles, asks, ids, groups = (batch.column(i).to_pylist() for i in range(6))
+        tiles, texts, found = list(zip(*tiles, strict=True)), as_bytes(batch.column(6)), []
         for a, b in chunks(texts):
             for i, own in enumerate(shingle_sets(texts[a:b], hashes), a):
-                if (hubs[i], blocks[i]) != place:
-                    place, block = (hubs[i], blocks[i]), _Block()
+                if tiles[i] != place:
+                    place, block = tiles[i], _Block()
                 if not asks[i]:
                     block.add(ids[i], groups[i], own)
                 elif block.ids:
@@ -208,18 +209,31 @@ def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([*columns, pa.array([True] * len(found), pa.bool_())], names=["a", "b", "linked"])
 
 
+def _tiles(near: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(hub, block, share, asks, id, group)``: the rows of each task's part of a neighbourhood.
+
+    A tile pairs one block of a neighbourhood's members with one share of those who ask, so
+    that every one who asks meets every member once. ``sizes`` has the ``(id, size)`` of texts.
+    """
+    sized = near.join(sizes, "id")
+    whole = sized.groupBy("hub").agg(
+        F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("asks"), F.col("size"))) / BLOCK_BYTES).cast("int").alias("shares"),
+    )
+    placed = near.join(whole.where("shares > 0").hint("rebalance"), "hub")
+    dealt = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    indexed = placed.select("hub", dealt("blocks").alias("block"), every("shares").alias("share"), F.lit(False).alias("asks"), "id", "group")
+    asking = placed.where("asks").select("hub", every("blocks").alias("block"), dealt("shares").alias("share"), "asks", "id", "group")
+    return indexed.unionByName(asking)
+
+
 def _remaining_links(near: DataFrame, texts: DataFrame) -> DataFrame:
     """``(a, b, linked)`` for links between groups, from comparing each who asks with its neighbourhood."""
-    sizes = near.groupBy("hub").agg(
-        F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"), F.max("asks").alias("any")
-    )
-    sized = near.join(sizes.where("any").drop("any").hint("rebalance"), "hub")
-    own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    indexed = sized.select("hub", own_block.alias("block"), F.lit(False).alias("asks"), "id", "group")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asking = sized.where("asks").select("hub", every.alias("block"), "asks", "id", "group")
-    rows = indexed.unionByName(asking).join(texts, "id").select("hub", "block", "asks", "id", "group", "text")
-    ordered = rows.repartition("hub", "block").sortWithinPartitions("hub", "block", "asks")
+    sizes = texts.groupBy("id").agg(F.sum(F.octet_length("text")).alias("size"))
+    tile = ["hub", "block", "share"]
+    rows = _tiles(near, sizes).join(texts, "id").select(*tile, "asks", "id", "group", "text")
+    ordered = rows.repartition(*tile).sortWithinPartitions(*tile, "asks")
     return cut_lineage(ordered.mapInArrow(_search_blocks, "a long, b long, linked boolean"))
 
 

@@ -38,7 +38,7 @@ def by_id(df, *columns):
 
 @pytest.mark.parametrize("block_bytes", [contamination.BLOCK_BYTES, 150])
 def test_contamination_equals_brute_force(spark, documents, block_bytes):
-    items = [("a", prose(1, 20)), ("b", prose(2, 13)), ("c", "short item é"), ("d", None), (None, prose(3, 15)), ("a", prose(4, 14))]
+    items = [("a", prose(1, 20)), ("b", prose(2, 13)), ("c", "short item é"), ("d", None), (None, prose(3, 15)), ("a", prose(4, 14)), ("e", prose(1, 17))]
     texts = [prose(9, 30) + " " + items[0][1].upper() + "! " + prose(8, 9), prose(7, 50), "x short, ITEM é y", items[4][1], *ODD, prose(5, 500) + " " + items[1][1]]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     found = contamination.find_contamination(documents(*texts, texts[0]), benchmark, block_bytes)
@@ -70,7 +70,9 @@ def test_resampling_keeps_good_text_held_out(spark, documents):
     assert resampling.keep_quality(documents(), labels).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(spark, documents):
+@pytest.mark.parametrize("block_bytes", [near_duplicates.BLOCK_BYTES, 700])
+def test_near_duplicates_equal_all_pairs(spark, documents, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
     own = random.Random(5)
     texts = [None, "", "one", "one", *ODD[3:]]
     for group in range(12):
@@ -95,6 +97,18 @@ def test_near_duplicates_equal_all_pairs(spark, documents):
     assert near_duplicates.drop_near_duplicates(documents()).count() == 0
 
 
+def test_no_task_takes_all_searchers_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 1000)
+    near = spark.range(300).selectExpr("0L as hub", "id", "if(id < 100, 0L, id) as group", "id >= 100 as asks")
+    sizes = spark.range(300).selectExpr("id", "50L as size")
+    tiles = {}
+    for r in near_duplicates._tiles(near.union(near.selectExpr("1000L", "id", "1000L", "false")), sizes).collect():
+        tiles.setdefault((r["hub"], r["block"], r["share"]), ([], []))[r["asks"]].append(r["id"])
+    met = [(asker, member) for members, askers in tiles.values() for asker in askers for member in members]
+    assert sorted(met) == [(asker, member) for asker in range(100, 300) for member in range(300)]
+    assert len(tiles) == 15 * 10 and max(len(m) + len(a) for m, a in tiles.values()) < 90
+
+
 def test_one_row_of_a_repeated_document_stays(spark):
     rows = [(1, "b one two"), (1, "a three four"), (1, "b one two"), (2, "c five six"), (None, "d"), (None, "d"), (3, None), (3, None)]
     left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
