@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.llm.columns import with_results
+from linkweave.llm.columns import set_aside, with_results
 
 DEFAULT = "allow"
 PAGES_PER_TASK = 100_000
@@ -105,10 +105,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``pages`` has a ``url``; ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block).
     """
-    split = with_results(
-        pages, lambda df: {"host": url_host(df["url"]), "path": url_path(df["url"])}, ["url"]
-    ).drop("rule", "verdict")
+    hidden = set_aside(pages, "url")
+    split = with_results(hidden, lambda df: {"host": url_host(df["url"]), "path": url_path(df["url"])}, ["url"])
     found = matched_rules(split.select("host", "path").where("host != ''").distinct(), rules)
-    return split.join(found.hint("rebalance"), ["host", "path"], "left").select(
-        *split.columns, "rule", F.coalesce("verdict", F.lit(DEFAULT)).alias("verdict")
+    results = ["host", "path", "rule", "verdict"]
+    kept = {h: n for h, n in zip(hidden.columns, pages.columns, strict=True) if n.lower() not in results}
+    return (
+        split.join(found.hint("rebalance"), ["host", "path"], "left")
+        .withColumn("verdict", F.coalesce("verdict", F.lit(DEFAULT)))
+        .select(*kept, *results)
+        .toDF(*kept.values(), *results)
     )
