@@ -7,10 +7,13 @@ replacement in proportion to their weights: Gumbel noise is added to each log we
 and the k largest sums stay (Xie, Santurkar, Ma and Liang, "Data Selection for Language
 Models via Importance Resampling", 2023).
 
-The raw model counts every document. The target model is fitted on at most
-``MAX_LABELS`` labelled documents; half of them set the model, the other half tell
-which weight separates target text from the rest, and k is the number of documents in
-the corpus at or above that weight.
+The raw model holds one count for each distinct n-gram of the whole corpus, so it is a
+table that Spark builds and stores, and grows with the corpus. The target model is fitted
+on at most ``MAX_LABELS`` labelled documents; half of them set the model, the other half
+tell which weight separates target text from the rest, and k is the number of documents
+in the corpus at or above that weight. Only n-grams that tell labelled target text from
+other labelled text add to a weight. They are sent to the tasks ``GRAMS_AT_ONCE`` at a
+time, with one pass over the documents for each such block, usually a single one.
 
 Defined cases: a null or empty text has no n-grams and weight 0; without labels for
 both kinds of text nothing is rejected; repeated documents get equal keys and stay or
@@ -29,11 +32,11 @@ from pyspark.sql import functions as F
 
 from linkweave.llm.columns import as_bytes, brought_back, chunks, map_column, pick, set_aside
 from linkweave.llm.hashing import WordHashes, distinct, kth_largest, mixed
-from linkweave.session import cut_lineage
+from linkweave.session import cut_lineage, work_dir
 
-BITS = 18
-CELLS = 2 << BITS  # two tables, each with its own hash
 MAX_LABELS = 50_000
+GRAMS_AT_ONCE = 2_000_000  # 32 MB in a task
+GRAMS_HELD = 4_000_000  # counted together in a task before they go to the shuffle
 TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[!-/:-@\[-`{-~]+")
 
 
@@ -64,51 +67,55 @@ def _grams(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([grams, repeats]), np.concatenate([of_grams, np.repeat(np.arange(len(texts)), tenths)])
 
 
-def _cells(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram's cell in the first and in the second table."""
-    second = mixed(grams + np.uint64(1)) >> np.uint64(64 - BITS)
-    return (grams & np.uint64((1 << BITS) - 1)).astype(np.int64), second.astype(np.int64) + (1 << BITS)
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents hold each n-gram, by the kind of document.
 
+    ``key`` is four times the n-gram's hash, plus 1 for labelled target text and 2 for other
+    labelled text. Counts are partial: an n-gram comes again after ``GRAMS_HELD`` others.
+    """
+    hashes, held = WordHashes(), []
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        keys = np.sort(np.concatenate(held))
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+        n = np.diff(np.append(first, len(keys)))
+        for at in range(0, len(first), 1 << 16):
+            part = slice(at, at + (1 << 16))
+            yield pa.RecordBatch.from_pydict({"key": keys[first[part]].astype(np.int64), "n": n[part]})
+        held.clear()
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with each cell's n-grams: all of them, labelled target, labelled otherwise."""
-    hashes = WordHashes()
-    counts = np.zeros((3, CELLS), np.int64)
     for batch in batches:
         texts, target = as_bytes(batch.column(0)), batch.column(1).to_pylist()
-        kinds = np.array([0 if t is None else 1 if t else 2 for t in target], np.int64)
+        kinds = np.array([0 if t is None else 1 if t else 2 for t in target], np.uint64)
         for a, b in chunks(texts):
             grams, of = _grams(texts[a:b], hashes)
-            for cells in _cells(grams):
-                counts[0] += np.bincount(cells, minlength=CELLS)
-                for kind in (1, 2):
-                    counts[kind] += np.bincount(cells[kinds[a:b][of] == kind], minlength=CELLS)
-    pa.default_memory_pool().release_unused()
-    used = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_pydict(
-        {"cell": used, "raw": counts[0, used], "target": counts[1, used], "other": counts[2, used]}
-    )
+            held.append((grams << np.uint64(2)) | kinds[a:b][of])
+            if sum(map(len, held)) >= GRAMS_HELD:
+                yield from counted()
+        pa.default_memory_pool().release_unused()
+    if held:
+        yield from counted()
 
 
-def log_ratios(
-    raw: np.ndarray, target: np.ndarray, other: np.ndarray, prior: float = 3.0, least: float = 1.0
-) -> np.ndarray:
-    """Log of target over raw probability per cell, 0 where labels show no clear difference.
+def log_ratios(counts: DataFrame, prior: float = 3.0, least: float = 1.0) -> DataFrame:
+    """``(gram, log_ratio)``: log of target over raw probability of the n-grams that tell texts apart.
 
     ``prior`` is a number of extra target occurrences at the raw rate. Ratios are taken
     relative to the typical one of target text, so that ordinary text of any length weighs
-    about 0. A cell counts only if its rates in labelled target and other text differ by
+    about 0. An n-gram counts only if its rates in labelled target and other text differ by
     ``least`` (as a log) and by 2.5 standard errors: groups of copies that happen to have
     no label say nothing about quality.
     """
-    if not target.any() or not other.any():
-        return np.zeros(len(raw), np.float32)
-    at_raw, at_other = (c * (target.sum() / c.sum()) for c in (raw, other))
-    ratio = np.log((target + prior) / (at_raw + prior))
-    ratio -= np.average(ratio, weights=target)
-    clear = np.abs(np.log((target + prior) / (at_other + prior)))
-    noise = 2.5 * np.sqrt(1 / (target + prior) + 1 / (at_other + prior))
-    return np.where(clear < np.maximum(least, noise), 0, ratio).astype(np.float32)
+    raw, target, other = counts.agg(F.sum("raw"), F.sum("target"), F.sum("other")).first()
+    if not target or not other:
+        return counts.select("gram", F.lit(0.0).alias("log_ratio")).limit(0)
+    in_target = F.col("target") + prior
+    in_other = F.col("other") * (target / other) + prior
+    ratio = F.log(in_target / (F.col("raw") * (target / raw) + prior))
+    typical = counts.where("target > 0").agg(F.sum(ratio * F.col("target"))).first()[0] / target
+    noise = 2.5 * F.sqrt(1 / in_target + 1 / in_other)
+    telling = F.abs(F.log(in_target / in_other)) >= F.greatest(F.lit(least), noise)
+    return counts.where(telling).select("gram", (ratio - typical).alias("log_ratio"))
 
 
 def label_sample(labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
@@ -121,45 +128,61 @@ def label_sample(labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
     return picked.withColumn("fits", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)) == 0)
 
 
-def fit(docs: DataFrame, sample: DataFrame) -> np.ndarray:
-    """Log ratio per cell, from all ``docs`` and the labels that ``fits`` marks."""
+def fit(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """The ``log_ratios`` from all ``docs`` and the labels that ``fits`` marks."""
     fitting = F.broadcast(sample.where("fits").select("doc_id", "is_target"))
-    counted = (
+    of_kind = lambda kind: F.sum(F.when(F.col("key").bitwiseAND(3) == kind, F.col("n")).otherwise(0))
+    counts = (
         pick(docs, "doc_id", "text")
         .join(fitting, "doc_id", "left")
         .select("text", "is_target")
-        .mapInArrow(_count_grams, "cell long, raw long, target long, other long")
-        .groupBy("cell")
-        .agg(F.sum("raw"), F.sum("target"), F.sum("other"))
+        .mapInArrow(_count_grams, "key long, n long")
+        .groupBy(F.shiftright("key", 2).alias("gram"))
+        .agg(F.sum("n").alias("raw"), of_kind(1).alias("target"), of_kind(2).alias("other"))
     )
-    counts = np.zeros((3, CELLS))
-    cells, *sums = [column.to_numpy() for column in counted.toArrow().columns]
-    counts[:, cells] = sums
-    return log_ratios(*counts)
+    stored = work_dir(docs.sparkSession, "ngram_counts")
+    counts.write.parquet(stored)
+    return cut_lineage(log_ratios(docs.sparkSession.read.parquet(stored)))
 
 
-def add_log_weights(docs: DataFrame, ratios: np.ndarray, keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``n_grams`` and ``log_weight``, and without their text if it isn't to be kept."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+def _add_weights(docs: DataFrame, ratios: DataFrame, add: bool, keep_text: bool) -> DataFrame:
+    """``docs`` weighed by these n-grams, on top of the ``log_weight`` they have if ``add``."""
+    table = ratios.orderBy("gram").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (table["gram"].to_numpy().astype(np.uint64), table["log_ratio"].to_numpy())
+    )
 
     def start():
-        hashes, own = WordHashes(), shared.value
+        hashes, (telling, ratio) = WordHashes(), shared.value
 
-        def weigh(column: pa.Array):
+        def weigh(column: pa.Array, before: pa.Array | None = None):
             texts = as_bytes(column)
-            n, weight = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            n = np.zeros(len(texts), np.int64)
+            weight = np.zeros(len(texts)) if before is None else np.array(before)
             for a, b in chunks(texts):
                 grams, of = _grams(texts[a:b], hashes)
-                one, two = (own[cells] for cells in _cells(grams))
-                # An n-gram that shares a cell with a telling one rarely does so in both tables.
-                ratio = np.where(np.abs(one) < np.abs(two), one, two)
                 n[a:b] = np.bincount(of, minlength=b - a)
-                weight[a:b] = np.bincount(of, weights=ratio, minlength=b - a)
+                if len(telling):
+                    at = np.minimum(np.searchsorted(telling, grams), len(telling) - 1)
+                    found = telling[at] == grams
+                    weight[a:b] += np.bincount(of[found], weights=ratio[at[found]], minlength=b - a)
             return n, weight
 
         return weigh
 
-    return map_column(docs, "text", "n_grams long, log_weight double", start, keep_text)
+    inputs = ["text", "log_weight"] if add else ["text"]
+    return map_column(docs, inputs, "n_grams long, log_weight double", start, keep_text)
+
+
+def add_log_weights(docs: DataFrame, ratios: DataFrame, keep_text: bool = True) -> DataFrame:
+    """``docs`` with ``n_grams`` and ``log_weight``, and without their text if it isn't to be kept."""
+    blocks = max(1, -(-ratios.count() // GRAMS_AT_ONCE))
+    for block in range(blocks):
+        last = block == blocks - 1
+        docs = _add_weights(docs, ratios.where(F.col("gram") % blocks == block), block > 0, keep_text or not last)
+        if not last:
+            docs = cut_lineage(docs)
+    return docs
 
 
 def best_cut(scored: list[tuple[float, bool]], least_kept: float = 0.99) -> float | None:
@@ -178,7 +201,7 @@ def best_cut(scored: list[tuple[float, bool]], least_kept: float = 0.99) -> floa
     return float(cuts[np.argmax(np.where(kept_good >= least_kept, kept_good - kept_bad, -1))])
 
 
-def _with_keys(docs: DataFrame, ratios: np.ndarray, seed: int, keep_text: bool = True) -> DataFrame:
+def _with_keys(docs: DataFrame, ratios: DataFrame, seed: int, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_grams``, ``log_weight`` and ``sample_key``: the weight with Gumbel noise."""
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     noisy = docs.withColumn("sample_key", -F.log(-F.log(uniform)))
@@ -187,7 +210,7 @@ def _with_keys(docs: DataFrame, ratios: np.ndarray, seed: int, keep_text: bool =
 
 def _sample(
     docs: DataFrame, labels: DataFrame, max_labels: int, seed: int
-) -> tuple[DataFrame, np.ndarray, Column]:
+) -> tuple[DataFrame, DataFrame, Column]:
     """The keys of all ``docs``, the ratios behind them, and the test that a sampled key passes."""
     sample = cut_lineage(label_sample(labels, max_labels))
     ratios = fit(docs, sample)

@@ -68,7 +68,9 @@ def test_section_tokens(documents, rule):
         assert got[i] == {n: (counts[n], crossing[n]) for n in range(len(sections))}
 
 
-def test_importance_weights(spark, documents):
+@pytest.mark.parametrize("at_once", [resampling.GRAMS_AT_ONCE, 4])
+def test_importance_weights(spark, documents, monkeypatch, at_once):
+    monkeypatch.setattr(resampling, "GRAMS_AT_ONCE", at_once)
     own = random.Random(3)
     vocabulary = "ba ce di fo gu ha je ki".split()
     texts = [" ".join(own.choices(vocabulary[: 4 + 4 * (i % 2)], k=own.randrange(3, 40))) for i in range(400)]
