@@ -7,13 +7,13 @@ replacement in proportion to their weights: Gumbel noise is added to each log we
 and the k largest sums stay (Xie, Santurkar, Ma and Liang, "Data Selection for Language
 Models via Importance Resampling", 2023).
 
-The raw model holds one count for each distinct n-gram of the whole corpus, so it is a
-table that Spark builds and stores, and grows with the corpus. The target model is fitted
-on at most ``MAX_LABELS`` labelled documents; half of them set the model, the other half
-tell which weight separates target text from the rest, and k is the number of documents
-in the corpus at or above that weight. Only n-grams that tell labelled target text from
-other labelled text add to a weight. They are sent to the tasks ``GRAMS_AT_ONCE`` at a
-time, with one pass over the documents for each such block, usually a single one.
+The target model is fitted on at most ``MAX_LABELS`` labelled documents; half of them set
+the model, the other half tell which weight separates target text from the rest, and k is
+the number of documents in the corpus at or above that weight. The raw model counts every
+document. It holds a count, under its own hash, for each n-gram that tells labelled target
+text from other labelled text, and the number of all n-grams: others can't add to a weight. Tasks look n-grams up
+in sorted blocks of ``GRAMS_AT_ONCE``, with one pass over the documents for each block,
+usually a single one.
 
 Defined cases: a null or empty text has no n-grams and weight 0; without labels for
 both kinds of text nothing is rejected; repeated documents get equal keys and stay or
@@ -35,7 +35,7 @@ from linkweave.llm.hashing import WordHashes, distinct, kth_largest, mixed
 from linkweave.session import cut_lineage, work_dir
 
 MAX_LABELS = 50_000
-GRAMS_AT_ONCE = 2_000_000  # 32 MB in a task
+GRAMS_AT_ONCE = 4_000_000  # at most 64 MB in a task
 GRAMS_HELD = 4_000_000  # counted together in a task before they go to the shuffle
 TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[!-/:-@\[-`{-~]+")
 
@@ -67,11 +67,11 @@ def _grams(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([grams, repeats]), np.concatenate([of_grams, np.repeat(np.arange(len(texts)), tenths)])
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents hold each n-gram, by the kind of document.
+def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many labelled documents hold each n-gram, by the kind of document.
 
-    ``key`` is four times the n-gram's hash, plus 1 for labelled target text and 2 for other
-    labelled text. Counts are partial: an n-gram comes again after ``GRAMS_HELD`` others.
+    ``key`` is twice the n-gram's hash, plus 1 for target text. Counts are partial: an
+    n-gram comes again after ``GRAMS_HELD`` others.
     """
     hashes, held = WordHashes(), []
 
@@ -79,17 +79,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.sort(np.concatenate(held))
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
         n = np.diff(np.append(first, len(keys)))
-        for at in range(0, len(first), 1 << 16):
-            part = slice(at, at + (1 << 16))
-            yield pa.RecordBatch.from_pydict({"key": keys[first[part]].astype(np.int64), "n": n[part]})
+        yield from _in_slices(key=keys[first].astype(np.int64), n=n)
         held.clear()
 
     for batch in batches:
-        texts, target = as_bytes(batch.column(0)), batch.column(1).to_pylist()
-        kinds = np.array([0 if t is None else 1 if t else 2 for t in target], np.uint64)
+        texts, target = as_bytes(batch.column(0)), np.array(batch.column(1).to_pylist(), np.uint64)
         for a, b in chunks(texts):
             grams, of = _grams(texts[a:b], hashes)
-            held.append((grams << np.uint64(2)) | kinds[a:b][of])
+            held.append((grams << np.uint64(1)) | target[a:b][of])
             if sum(map(len, held)) >= GRAMS_HELD:
                 yield from counted()
         pa.default_memory_pool().release_unused()
@@ -97,25 +94,54 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted()
 
 
-def log_ratios(counts: DataFrame, prior: float = 3.0, least: float = 1.0) -> DataFrame:
-    """``(gram, log_ratio)``: log of target over raw probability of the n-grams that tell texts apart.
-
-    ``prior`` is a number of extra target occurrences at the raw rate. Ratios are taken
-    relative to the typical one of target text, so that ordinary text of any length weighs
-    about 0. An n-gram counts only if its rates in labelled target and other text differ by
-    ``least`` (as a log) and by 2.5 standard errors: groups of copies that happen to have
-    no label say nothing about quality.
-    """
-    raw, target, other = counts.agg(F.sum("raw"), F.sum("target"), F.sum("other")).first()
-    if not target or not other:
-        return counts.select("gram", F.lit(0.0).alias("log_ratio")).limit(0)
-    in_target = F.col("target") + prior
-    in_other = F.col("other") * (target / other) + prior
-    ratio = F.log(in_target / (F.col("raw") * (target / raw) + prior))
-    typical = counts.where("target > 0").agg(F.sum(ratio * F.col("target"))).first()[0] / target
-    noise = 2.5 * F.sqrt(1 / in_target + 1 / in_other)
-    telling = F.abs(F.log(in_target / in_other)) >= F.greatest(F.lit(least), noise)
-    return counts.where(telling).select("gram", (ratio - typical).alias("log_ratio"))
+def _in_slices(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    whole = pa.RecordBatch.from_pydict(columns)
+    for at in range(0, len(whole), 1 << 16):
+        yield whole.slice(at, 1 << 16)
+
+
+def _places(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``grams`` are in the sorted ``known``, and where those stand in it."""
+    if not len(known):
+        return np.zeros(len(grams), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    found = known[at] == grams
+    return found, at[found]
+
+
+def _blocks(grams: DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows in blocks of about ``GRAMS_AT_ONCE``, as arrays, each sorted by ``gram``. One at least."""
+    n = max(1, -(-grams.count() // GRAMS_AT_ONCE))
+    for block in range(n):
+        table = grams.where(F.col("gram") % n == block).orderBy("gram").toArrow()
+        own, *others = [column.to_numpy() for column in table.columns]
+        yield own.astype(np.uint64), *others
+
+
+def count_known(docs: DataFrame, grams: DataFrame) -> DataFrame:
+    """``(gram, raw)``: how many of all ``docs`` hold each of ``grams``; the sum for all n-grams is under -1."""
+    texts, counts = pick(docs, "text"), None
+    for (known,) in _blocks(grams):
+        shared = docs.sparkSession.sparkContext.broadcast(known)
+
+        def count(batches, shared=shared, with_sum=counts is None):
+            hashes, own, every = WordHashes(), shared.value, 0
+            held = np.zeros(len(own), np.int64)
+            for batch in batches:
+                column = as_bytes(batch.column(0))
+                for a, b in chunks(column):
+                    found = _grams(column[a:b], hashes)[0]
+                    held += np.bincount(_places(own, found)[1], minlength=len(own))
+                    every += len(found)
+                pa.default_memory_pool().release_unused()
+            used = np.flatnonzero(held)
+            yield from _in_slices(gram=own[used].astype(np.int64), raw=held[used])
+            if with_sum:
+                yield from _in_slices(gram=np.array([-1]), raw=np.array([every]))
+
+        part = texts.mapInArrow(count, "gram long, raw long")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts.groupBy("gram").agg(F.sum("raw").alias("raw"))
 
 
 def label_sample(labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
@@ -128,29 +154,51 @@ def label_sample(labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
     return picked.withColumn("fits", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)) == 0)
 
 
-def fit(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """The ``log_ratios`` from all ``docs`` and the labels that ``fits`` marks."""
-    fitting = F.broadcast(sample.where("fits").select("doc_id", "is_target"))
-    of_kind = lambda kind: F.sum(F.when(F.col("key").bitwiseAND(3) == kind, F.col("n")).otherwise(0))
-    counts = (
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def fit(docs: DataFrame, sample: DataFrame, prior: float = 3.0, least: float = 1.0) -> DataFrame:
+    """``(gram, log_ratio)``: log of target over raw probability of the n-grams that tell texts apart.
+
+    The raw model covers all ``docs``, the target model those that ``fits`` marks.
+    ``prior`` is a number of extra target occurrences at the raw rate. Ratios are taken
+    relative to the typical one of target text among all labelled text, so that ordinary
+    text of any length weighs about 0. An n-gram counts only if its rates in labelled target and other text differ by
+    ``least`` (as a log) and by 2.5 standard errors: groups of copies that happen to have
+    no label say nothing about quality.
+    """
+    of_kind = lambda kind: F.sum(F.when(F.col("key") % 2 == kind, F.col("n")).otherwise(0))
+    labelled = _stored(
         pick(docs, "doc_id", "text")
-        .join(fitting, "doc_id", "left")
+        .join(F.broadcast(sample.where("fits").select("doc_id", "is_target")), "doc_id")
         .select("text", "is_target")
-        .mapInArrow(_count_grams, "key long, n long")
-        .groupBy(F.shiftright("key", 2).alias("gram"))
-        .agg(F.sum("n").alias("raw"), of_kind(1).alias("target"), of_kind(2).alias("other"))
+        .mapInArrow(_count_labelled, "key long, n long")
+        .groupBy(F.shiftright("key", 1).alias("gram"))
+        .agg(of_kind(1).alias("target"), of_kind(0).alias("other")),
+        "labelled_ngrams",
     )
-    stored = work_dir(docs.sparkSession, "ngram_counts")
-    counts.write.parquet(stored)
-    return cut_lineage(log_ratios(docs.sparkSession.read.parquet(stored)))
+    target, other = labelled.agg(F.sum("target"), F.sum("other")).first()
+    if not target or not other:
+        return labelled.select("gram", F.lit(0.0).alias("log_ratio")).limit(0)
+    in_target = F.col("target") + prior
+    in_other = F.col("other") * (target / other) + prior
+    noise = 2.5 * F.sqrt(1 / in_target + 1 / in_other)
+    telling = F.abs(F.log(in_target / in_other)) >= F.greatest(F.lit(least), noise)
+    in_both = (F.col("target") + F.col("other")) * (target / (target + other)) + prior
+    typical = labelled.agg(F.sum(F.log(in_target / in_both) * F.col("target"))).first()[0] / target
+    weighed = cut_lineage(labelled.where(telling))
+    counts = cut_lineage(count_known(docs, weighed.select("gram")))
+    raw = counts.where("gram = -1").first()["raw"]
+    ratio = F.log(in_target / (F.col("raw") * (target / raw) + prior)) - typical
+    return cut_lineage(weighed.join(counts, "gram").select("gram", ratio.alias("log_ratio")))
 
 
-def _add_weights(docs: DataFrame, ratios: DataFrame, add: bool, keep_text: bool) -> DataFrame:
+def _add_weights(docs: DataFrame, block: tuple[np.ndarray, ...], add: bool, keep_text: bool) -> DataFrame:
     """``docs`` weighed by these n-grams, on top of the ``log_weight`` they have if ``add``."""
-    table = ratios.orderBy("gram").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (table["gram"].to_numpy().astype(np.uint64), table["log_ratio"].to_numpy())
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(block)
 
     def start():
         hashes, (telling, ratio) = WordHashes(), shared.value
@@ -161,11 +209,9 @@ def _add_weights(docs: DataFrame, ratios: DataFrame, add: bool, keep_text: bool)
             weight = np.zeros(len(texts)) if before is None else np.array(before)
             for a, b in chunks(texts):
                 grams, of = _grams(texts[a:b], hashes)
+                found, at = _places(telling, grams)
                 n[a:b] = np.bincount(of, minlength=b - a)
-                if len(telling):
-                    at = np.minimum(np.searchsorted(telling, grams), len(telling) - 1)
-                    found = telling[at] == grams
-                    weight[a:b] += np.bincount(of[found], weights=ratio[at[found]], minlength=b - a)
+                weight[a:b] += np.bincount(of[found], weights=ratio[at], minlength=b - a)
             return n, weight
 
         return weigh
@@ -176,12 +222,14 @@ def _add_weights(docs: DataFrame, ratios: DataFrame, add: bool, keep_text: bool)
 
 def add_log_weights(docs: DataFrame, ratios: DataFrame, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_grams`` and ``log_weight``, and without their text if it isn't to be kept."""
-    blocks = max(1, -(-ratios.count() // GRAMS_AT_ONCE))
-    for block in range(blocks):
-        last = block == blocks - 1
-        docs = _add_weights(docs, ratios.where(F.col("gram") % blocks == block), block > 0, keep_text or not last)
-        if not last:
+    blocks, add = _blocks(ratios), False
+    block = next(blocks)
+    while block:
+        following = next(blocks, None)
+        docs = _add_weights(docs, block, add, keep_text or following is not None)
+        if following:
             docs = cut_lineage(docs)
+        block, add = following, True
     return docs
 
 

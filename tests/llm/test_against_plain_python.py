@@ -91,7 +91,8 @@ def test_importance_weights(spark, documents, monkeypatch, at_once):
     raw, target, other = count(range(400)), count(i for i in fits if fits[i]), count(i for i in fits if not fits[i])
     all_raw, all_target, all_other = (sum(c.values()) for c in (raw, target, other))
     ratio = {g: math.log((target[g] + 3) / (raw[g] * all_target / all_raw + 3)) for g in raw}
-    typical = sum(ratio[g] * n for g, n in target.items()) / all_target
+    share = all_target / (all_target + all_other)
+    typical = sum(n * math.log((n + 3) / ((n + other[g]) * share + 3)) for g, n in target.items()) / all_target
 
     def weight(g):
         clear = abs(math.log((target[g] + 3) / (other[g] * all_target / all_other + 3)))
