@@ -36,7 +36,7 @@ from linkweave.session import cut_lineage, work_dir
 
 MAX_LABELS = 50_000
 GRAMS_AT_ONCE = 4_000_000  # at most 64 MB in a task
-GRAMS_HELD = 4_000_000  # counted together in a task before they go to the shuffle
+GRAMS_HELD = 1_000_000  # counted together in a task before they go to the shuffle
 TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[!-/:-@\[-`{-~]+")
 
 

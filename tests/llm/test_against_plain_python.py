@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from linkweave.llm import (
@@ -104,6 +105,24 @@ def test_importance_weights(spark, documents, monkeypatch, at_once):
     assert [got[i]["log_weight"] for i in range(400)] == pytest.approx(weights, abs=1e-3)
 
 
+def test_partial_ngram_counts_add_up(monkeypatch):
+    texts = [f"ba ce di{i % 7} fo gu{i % 3}" for i in range(50)]
+    batches = [pa.RecordBatch.from_pydict({"text": [t], "is_target": [i % 2 == 0]}) for i, t in enumerate(texts)]
+
+    def counted():
+        sums, rows = Counter(), 0
+        for part in resampling._count_labelled(iter(batches)):
+            sums.update(dict(zip(*part.to_pydict().values())))
+            rows += len(part)
+        return sums, rows
+
+    whole, rows = counted()
+    assert rows == len(whole)
+    monkeypatch.setattr(resampling, "GRAMS_HELD", 30)
+    in_parts, more_rows = counted()
+    assert in_parts == whole and more_rows > rows
+
+
 def test_templates_are_what_recurs_on_ten_pages_of_a_host(spark):
     own = random.Random(4)
     blocks = [[n for n in range(40) if own.random() < (n + 1) / 80] for _ in range(60)]
