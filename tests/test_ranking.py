@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import numpy as np
 import pytest
@@ -79,3 +80,32 @@ def test_near_titles(spark):
     got = {(r.title, r.match_title, r.page_id) for r in similar.near_title_matches(wanted, titles).collect()}
     pairs = [(0, 0), (0, 1), (1, 2), (2, 3), (2, 4), (3, 5), (4, 7), (6, 9), (6, 10)]
     assert got == {(missing[a], known[b], b) for a, b in pairs}
+
+
+def _well_linked(spark, pages, links):
+    """Made-up arcs for the test: every page links to the next one and to some drawn at random."""
+    draw = random.Random(5)
+    made = {(draw.randrange(pages) if j else (i + 1) % pages, i) for i in range(pages) for j in range(links)}
+    return spark.createDataFrame(sorted(made), "to_id long, from_id long"), made
+
+
+@pytest.mark.parametrize("most_error", [0.03, 0.0])
+def test_closeness_passes_on_little_per_link(spark, monkeypatch, most_error):
+    edges, arcs = _well_linked(spark, 1500, 5)
+    monkeypatch.setattr(ranking, "MOST_ERROR", most_error, raising=False)
+    sizes = []
+
+    def spied(frontier, stored, key, follow=ranking.follow):
+        if "ball" in frontier.columns:
+            sizes.append(frontier.selectExpr("max(length(ball))").first()[0] or 0)
+        return follow(frontier, stored, key)
+
+    monkeypatch.setattr(ranking, "follow", spied)
+    got = {r.page_id: r.closeness for r in ranking.page_closeness(edges).collect()}
+    assert len(got) == 1500
+    out = graphref.adjacency(arcs)
+    for v in range(0, 1500, 25):
+        want = sum(1 / d for d in graphref.bfs(out, v).values() if d)
+        assert abs(got[v] - want) <= 0.15 * want
+    # Sketches are for pages whose distances differ too much for a sample.
+    assert (max(sizes, default=0) > 1000) == (most_error == 0.0)
