@@ -89,6 +89,16 @@ def _well_linked(spark, pages, links):
     return spark.createDataFrame(sorted(made), "to_id long, from_id long"), made
 
 
+def test_ranks_of_well_linked_pages_take_few_rounds(spark, monkeypatch):
+    edges, arcs = _well_linked(spark, 300, 9)
+    stored = []
+    monkeypatch.setattr(ranking, "cut_lineage", lambda df, cut=ranking.cut_lineage: stored.append(1) or cut(df))
+    got = {r.page_id: r.score for r in ranking.page_rank(edges).collect()}
+    want = exact_ranks(arcs)
+    assert max(abs(got[v] / want[v] - 1) for v in want) < 1e-3
+    assert len(stored) <= 14
+
+
 @pytest.mark.parametrize("most_error", [0.03, 0.0])
 def test_closeness_passes_on_little_per_link(spark, monkeypatch, most_error):
     edges, arcs = _well_linked(spark, 1500, 5)
