@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from linkweave.operators import resolve
 from linkweave.operators.arcs import StoredArcs, follow, stored_arcs
+from linkweave.operators.degrees import distinct_edges
 from linkweave.session import cut_lineage
 
 
@@ -111,9 +112,9 @@ def _propagate_min(vertices: DataFrame, arcs: StoredArcs) -> DataFrame:
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """``(page_id, component)``: vertices that reach each other share the smallest id among them."""
     arcs = cut_lineage(
-        edges.where(F.col("from_id") != F.col("to_id"))
-        .select(F.col("from_id").alias("src"), F.col("to_id").alias("dst"))
-        .distinct()
+        distinct_edges(edges.where(F.col("from_id") != F.col("to_id"))).select(
+            F.col("from_id").alias("src"), F.col("to_id").alias("dst")
+        )
     )
     live = cut_lineage(_vertices(edges).select("id", F.lit(0).cast("long").alias("g1"), F.lit(0).cast("long").alias("g2")))
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from linkweave.operators import skew
+from linkweave import catalog
+from linkweave.operators import degrees, skew
 
 
 def test_hot_key_is_split_over_tasks(spark):
@@ -36,3 +38,15 @@ def test_hot_key_count_is_bounded(spark):
     big = spark.range(0, 4000).select((F.col("id") % 7).cast("string").alias("k"))
     hot = skew.hot_keys(big, "k", partitions=8)
     assert hot.count() <= 8 / skew.HOT_SHARE_OF_PARTITION
+
+
+PAIR_REPORTS = ["reciprocal_links"]
+
+
+@pytest.mark.parametrize("report", PAIR_REPORTS)
+def test_links_of_a_hot_page_are_not_held_by_one_task(spark, odd, report):
+    plan = getattr(catalog, report)(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    # The links stream past the lookup, and are dealt out by pair before they are aggregated.
+    assert "ShuffledHashJoin" in plan
+    above, _, below = plan.partition("REPARTITION_BY_NUM")
+    assert "HashAggregate" in above and "HashAggregate" not in below.partition("ShuffledHashJoin")[0]
