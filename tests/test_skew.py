@@ -40,7 +40,7 @@ def test_hot_key_count_is_bounded(spark):
     assert hot.count() <= 8 / skew.HOT_SHARE_OF_PARTITION
 
 
-PAIR_REPORTS = ["reciprocal_links", "in_degree", "out_degree"]
+PAIR_REPORTS = ["reciprocal_links", "in_degree", "out_degree", "repeated_edges"]
 
 
 @pytest.mark.parametrize("report", PAIR_REPORTS)
