@@ -50,3 +50,15 @@ def test_links_of_a_hot_page_are_not_held_by_one_task(spark, odd, report):
     assert "ShuffledHashJoin" in plan
     above, _, below = plan.partition("REPARTITION_BY_NUM")
     assert "HashAggregate" in above and "HashAggregate" not in below.partition("ShuffledHashJoin")[0]
+
+
+def test_top_pages_count_links_dealt_out_by_pair(spark, odd, monkeypatch):
+    plans = []
+
+    def noted(df, cut=degrees.cut_lineage):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(degrees, "cut_lineage", noted)
+    assert catalog.top_linked_pages(spark, odd).count() > 0
+    assert "REPARTITION_BY_NUM" in plans[0] and "ShuffledHashJoin" in plans[0]
