@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import unicodedata
 from collections.abc import Iterator
@@ -9,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,7 @@ from linkweave.session import cut_lineage
 
 TILE_LINKS = 1_000_000
 PAIRS_AT_ONCE = 4_000_000
+BLOCK = ["pages", "counts", "place", "source"]
 FOUND = "page_id long, related_id long, shared long, similarity double"
 
 
@@ -30,53 +32,86 @@ def _most_alike(page: np.ndarray, other: np.ndarray, similarity: np.ndarray, k:
     return order[rank < k]
 
 
-def _tile_search(k: int):
-    """Compare the pages of two groups, given all links into both; keep each page's best."""
-
-    def counted(asked: np.ndarray, sources: np.ndarray, other: np.ndarray, other_sources: np.ndarray, width: int):
-        """Pairs ``asked * width + other`` with a common source, and how many they share, by whole pages."""
-        low = np.searchsorted(other_sources, sources)
-        size = np.searchsorted(other_sources, sources, "right") - low
-        pairs, shares = np.empty(0, np.int64), np.empty(0, np.int64)
-        cuts = np.searchsorted(np.cumsum(size), np.arange(PAIRS_AT_ONCE, size.sum(), PAIRS_AT_ONCE))
-        for a, b in zip([0, *cuts], [*cuts, len(asked)], strict=True):
-            own, at = size[a:b], low[a:b]
-            begin = np.cumsum(own) - own
-            partner = other[np.repeat(at - begin, own) + np.arange(own.sum())]
-            new, n = np.unique(np.repeat(asked[a:b], own) * width + partner, return_counts=True)
-            # The last page of one stretch may go on in the next.
-            pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
-            shares = np.bincount(place, np.concatenate([shares, n]), len(pairs)).astype(np.int64)
-            done = len(pairs) if b == len(asked) else np.searchsorted(pairs, asked[b - 1] * width)
-            yield pairs[:done], shares[:done]
-            pairs, shares = pairs[done:], shares[done:]
-
-    def search(tile: pa.Table) -> pa.Table:
-        asks, page, source, links = (tile[c].to_numpy() for c in ("asks", "page", "source", "links"))
-        found = []
-        if asks.any() and not asks.all():
-            ids, asked = np.unique(page[asks], return_inverse=True)
-            others, other = np.unique(page[~asks], return_inverse=True)
-            n_ids, n_others = np.empty(len(ids), np.int64), np.empty(len(others), np.int64)
-            n_ids[asked], n_others[other] = links[asks], links[~asks]
-            by_page, by_source = np.argsort(asked, kind="stable"), np.argsort(source[~asks], kind="stable")
-            for pairs, shared in counted(
-                asked[by_page], source[asks][by_page], other[by_source], source[~asks][by_source], len(others)
-            ):
-                a, b = np.divmod(pairs, len(others))
-                differ = ids[a] != others[b]
-                a, b, shared = a[differ], b[differ], shared[differ]
-                alike = shared / (n_ids[a] + n_others[b] - shared)
-                best = _most_alike(ids[a], others[b], alike, k)
-                found.append((ids[a][best], others[b][best], shared[best], alike[best]))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [[]] * 4
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64()]
-        names = [f.split()[0] for f in FOUND.split(", ")]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All links of a task as one row of packed arrays, with the links ordered by source."""
+    if held := [b for b in batches if b.num_rows]:
+        links = pa.Table.from_batches(held)
+        page, source, counts = (links[c].to_numpy() for c in ("page", "source", "links"))
+        ids, first, place = np.unique(page, return_index=True, return_inverse=True)
+        order = np.argsort(source, kind="stable")
+        row = [ids, counts[first], place[order].astype(np.int32), source[order].astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in row], names=BLOCK)
+
+
+def _unpacked(block: Row) -> tuple[np.ndarray, ...]:
+    return tuple(np.frombuffer(block[c], np.int32 if c == "place" else np.int64) for c in BLOCK)
+
+
+def _shared(asked: np.ndarray, at: np.ndarray, size: np.ndarray, other: np.ndarray, width: int):
+    """Pairs ``asked * width + other`` with a common source, and how many they share, by whole pages.
+
+    The links of the ``asked`` pages come in page order; the source of each has ``size``
+    links in ``other``, from ``at`` on.
+    """
+    pairs, shares = np.empty(0, np.int64), np.empty(0, np.int64)
+    cuts = np.searchsorted(np.cumsum(size), np.arange(PAIRS_AT_ONCE, size.sum(), PAIRS_AT_ONCE))
+    for a, b in zip([0, *cuts], [*cuts, len(asked)], strict=True):
+        own = size[a:b]
+        begin = np.cumsum(own) - own
+        partner = other[np.repeat(at[a:b] - begin, own) + np.arange(own.sum())]
+        new, n = np.unique(np.repeat(asked[a:b] * width, own) + partner, return_counts=True)
+        if len(pairs):
+            # The last page of the stretch before may go on in this one.
+            same = np.searchsorted(new, (pairs[-1] // width + 1) * width)
+            both, place = np.unique(np.concatenate([pairs, new[:same]]), return_inverse=True)
+            sums = np.bincount(place, np.concatenate([shares, n[:same]])).astype(np.int64)
+            new, n = np.concatenate([both, new[same:]]), np.concatenate([sums, n[same:]])
+        done = len(new) if b == len(asked) else np.searchsorted(new, asked[b - 1] * width)
+        yield new[:done], n[:done]
+        pairs, shares = new[done:], n[done:]
+
+
+def _block_search(k: int):
+    """Compare the pages of one block with those of others, one at a time; keep each page's best."""
+
+    def search(meetings: Iterator[tuple[Row, Row]]) -> Iterator[tuple[bytes, ...]]:
+        for _, same in itertools.groupby(meetings, lambda both: both[0]["pages"]):
+            best = None
+            for one, two in same:
+                if best is None:
+                    ids, n_ids, place, source = _unpacked(one)
+                    by_page = np.argsort(place, kind="stable")
+                    asked = place[by_page].astype(np.int64)
+                    best = [np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.float64)]
+                    least = np.zeros(len(ids))  # what a page's next pair must reach
+                others, n_others, other, other_source = _unpacked(two)
+                at = np.searchsorted(other_source, source)
+                size = (np.searchsorted(other_source, source, "right") - at)[by_page]
+                met = size > 0
+                found = [best]
+                for pairs, shared in _shared(asked[met], at[by_page][met], size[met], other, len(others)):
+                    a, b = np.divmod(pairs, len(others))
+                    alike = shared / (n_ids[a] + n_others[b] - shared)
+                    good = (alike >= least[a]) & (ids[a] != others[b])
+                    found.append([a[good], others[b[good]], shared[good], alike[good]])
+                every = [np.concatenate(c) for c in zip(*found, strict=True)]
+                kept = _most_alike(every[0], every[1], every[3], k)
+                best = [c[kept] for c in every]
+                # Pages come in order, each with its best pair first.
+                full = np.flatnonzero(np.bincount(best[0], minlength=len(ids)) == k)
+                least[full] = best[3][np.searchsorted(best[0], full, "right") - 1]
+            yield tuple(c.tobytes() for c in (ids[best[0]], *best[1:]))
 
     return search
 
 
+def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch.to_pylist():
+            columns = [np.frombuffer(c, np.float64 if n == "similarity" else np.int64) for n, c in packed.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*packed])
+
+
 def related_pages(edges: DataFrame, k: int = 10, tile_links: int = TILE_LINKS) -> DataFrame:
     """``(page_id, rank, related_id, shared, similarity)``: the ``k`` pages most alike to each page.
 
@@ -85,26 +120,28 @@ def related_pages(edges: DataFrame, k: int = 10, tile_links: int = TILE_LINKS) -
     counts, and none is capped.
 
     A page with thousands of links puts millions of pairs of pages in relation, so pairs are
-    never sent around. The pages are dealt out to groups, and each task compares two groups (a tile
-    of the matrix of all pairs) from the links into both, so the pairs of one source spread
-    over all tiles. Of each page, only its ``k`` best of a tile leave the task. A page with
-    more than an eighth of ``tile_links`` links would fill its tiles; there are few such pages,
-    and they are compared with all others by a join on the source.
+    never sent around, and neither are links once they are dealt out. The pages and all links
+    into them are stored in blocks of about ``tile_links`` links. A task compares one block with
+    many others, which it reads from the store one after the other, and only the ``k`` best of
+    each page leave it. A page with more than half of ``tile_links`` links would fill its block;
+    there are few such pages, and they are compared with all others by a join on the source.
     """
+    spark = edges.sparkSession
     arcs = cut_lineage(distinct_edges(edges).select(F.col("to_id").alias("page"), F.col("from_id").alias("source")))
     total = arcs.count()
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = max(math.ceil(total / tile_links), math.ceil(math.sqrt(partitions)))
     counts = arcs.groupBy("page").agg(F.count("*").alias("links"))
     sized = cut_lineage(arcs.join(counts.hint("rebalance"), "page"))
-    popular = F.col("links") > tile_links / 8
+    popular = F.col("links") > tile_links / 2
     group = F.pmod(F.xxhash64("page"), F.lit(groups)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
-    rest = sized.where(~popular)
-    tiles = rest.select(group.alias("i"), every.alias("j"), F.lit(True).alias("asks"), "page", "source", "links").unionByName(
-        rest.select(every.alias("i"), group.alias("j"), F.lit(False).alias("asks"), "page", "source", "links")
-    )
-    found = tiles.groupBy("i", "j").applyInArrow(_tile_search(k), FOUND)
+    dealt = sized.where(~popular).repartitionById(groups, group)
+    blocks = cut_lineage(dealt.mapInArrow(_packed, ", ".join(f"{c} binary" for c in BLOCK))).rdd
+    # Enough tasks for all cores, and no more, as each returns the best pairs of its pages.
+    meetings = blocks.cartesian(blocks.coalesce(math.ceil(partitions / groups)))
+    names = [f.split()[0] for f in FOUND.split(", ")]
+    best = spark.createDataFrame(meetings.mapPartitions(_block_search(k)), ", ".join(f"{n} binary" for n in names))
+    found = best.mapInArrow(_as_rows, FOUND)
 
     one = sized.where(popular).select(F.col("page").alias("page_id"), "source", F.col("links").alias("n"))
     pairs = one.join(sized, "source").where("page != page_id").groupBy("page_id", F.col("page").alias("related_id")).agg(

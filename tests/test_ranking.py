@@ -71,6 +71,12 @@ def test_related_pages_equal_all_pairs(links, tile_links, monkeypatch):
     assert {tuple(r) for r in similar.related_pages(edges, tile_links=tile_links).collect()} == want
 
 
+def test_related_pages_send_each_link_once(links):
+    # With many blocks too, no link is copied to the tasks that compare them.
+    plan = similar.related_pages(links[0], tile_links=300)._jdf.queryExecution().toString()
+    assert "mapinarrow" in plan.lower() and "generate" not in plan.lower() and "explode" not in plan.lower()
+
+
 def test_near_titles(spark):
     # Made-up titles for the test: case, accents composed and decomposed, full folding, spaces.
     missing = ["café_bar", "STRASSE", "ᾳx", "A b_", "ς", "none", "İ", "_"]
