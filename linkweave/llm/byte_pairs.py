@@ -39,26 +39,28 @@ KEPT_WORDS = 400_000
 LONG_WORD = 200
 QUERY_COST = 10_000_000  # sum of squared word lengths in one query
 DECODED_BYTES = 2_000_000  # of packed tokens decoded in one query
-PLACE_BITS = 20  # the low bits of a row's key hold the position, the high ones the word or text
+PLACE_BITS = 20  # the low bits of a row's key hold the position, the high ones the word; a token fits as many
+
+LOW = (1 << PLACE_BITS) - 1
 
 MERGE = f"""
 WITH RECURSIVE state(key, token, live) AS (
   SELECT key, token, true FROM bytes
   UNION ALL
   (WITH paired AS MATERIALIZED (
-     SELECT key, token, before, rank
-     FROM (SELECT key, token, lag(key) OVER ordered AS before,
-                  CASE WHEN (lead(key) OVER ordered) >> {PLACE_BITS} = key >> {PLACE_BITS}
-                       THEN (token::BIGINT << 32) | lead(token) OVER ordered END AS pair
-           FROM state WHERE live WINDOW ordered AS (ORDER BY key))
-     LEFT JOIN merges USING (pair)),
+     SELECT key, token, after, rank
+     FROM (SELECT key, token, lead((key << {PLACE_BITS}) | token) OVER (ORDER BY key) AS after FROM state WHERE live)
+     LEFT JOIN merges ON pair = CASE WHEN after >> {2 * PLACE_BITS} = key >> {PLACE_BITS}
+                                     THEN (token::BIGINT << 32) | (after & {LOW}) END),
    least AS (
-     SELECT word, (word << {PLACE_BITS}) | (best & {(1 << PLACE_BITS) - 1}) AS chosen, (best >> {PLACE_BITS})::INT AS merged
-     FROM (SELECT key >> {PLACE_BITS} AS word, min((rank::BIGINT << {PLACE_BITS}) | (key & {(1 << PLACE_BITS) - 1})) AS best
+     SELECT word, (word << {PLACE_BITS}) | ((best >> {PLACE_BITS}) & {LOW}) AS chosen,
+            (word << {PLACE_BITS}) | (best & {LOW}) AS taken, (best >> {2 * PLACE_BITS})::INT AS merged
+     FROM (SELECT key >> {PLACE_BITS} AS word,
+                  min((rank::BIGINT << {2 * PLACE_BITS}) | ((key & {LOW}) << {PLACE_BITS}) | ((after >> {PLACE_BITS}) & {LOW})) AS best
            FROM paired GROUP BY word))
    SELECT key, CASE WHEN key = chosen THEN merged ELSE token END, chosen IS NOT NULL
    FROM paired JOIN least ON word = key >> {PLACE_BITS}
-   WHERE chosen IS NULL OR before IS DISTINCT FROM chosen))
+   WHERE key IS DISTINCT FROM taken))
 SELECT key >> {PLACE_BITS} AS word, token FROM state WHERE NOT live ORDER BY key
 """
 DECODE = """
@@ -164,7 +166,7 @@ class BytePairCodec:
         if len(self.words) > KEPT_WORDS:
             # Words in use again are the common ones.
             self.words = {w: self.words[w] for w in used & self.words.keys()}
-        self._learn(list(used - self.words.keys()))
+        self._learn([w for w in used if w not in self.words])
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, packed: Sequence[bytes]) -> list[bytes]:

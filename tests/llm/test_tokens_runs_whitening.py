@@ -108,3 +108,9 @@ def test_close_eigenvalues_are_told_apart(gap):
     assert np.abs(found - values).max() < 1e-12 * 100
     assert np.abs(vectors.T @ vectors - np.eye(40)).max() < 1e-14
     assert np.abs(matrix @ vectors - vectors * found).max() < 1e-13 * 100
+
+
+def test_a_merge_step_looks_at_its_rows_once():
+    # Every window over the tokens is worked out again in each step.
+    assert byte_pairs.MERGE.count(" OVER ") == 1
+    assert "WINDOW" not in byte_pairs.MERGE
