@@ -62,3 +62,10 @@ def test_top_pages_count_links_dealt_out_by_pair(spark, odd, monkeypatch):
     monkeypatch.setattr(degrees, "cut_lineage", noted)
     assert catalog.top_linked_pages(spark, odd).count() > 0
     assert "REPARTITION_BY_NUM" in plans[0] and "ShuffledHashJoin" in plans[0]
+
+
+def test_dealt_out_groups_are_few_per_task(spark):
+    # All groups of a task stay in memory, so a task gets less than a usual partition of 10,000 rows.
+    dealt = skew.dealt_out(spark.range(80_000).selectExpr("1L AS to_id", "id AS from_id"), "to_id", "from_id")
+    held = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert held < 10_000 / 3
