@@ -12,6 +12,9 @@ min-label algorithms of Yan, Cheng, Xing, Lu, Ng and Bu, "Pregel Algorithms for
 Graph Connectivity Problems with Performance Guarantees", VLDB 2014). A vertex
 whose two labels agree belongs to the component of that label; every other
 component lies inside one label pair, so later rounds search the pairs apart.
+The first round starts from few well-linked vertices instead of all. Most links lie in
+one large component, where each vertex then gets its final label at once, while with
+all vertices as starts its label improves more often the larger the graph is.
 
 Every round is checkpointed to the shared folder; the driver only reads whether
 anything changed.
@@ -22,11 +25,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators import resolve
+from linkweave.operators import resolve, skew
 from linkweave.operators.arcs import StoredArcs, follow, stored_arcs
 from linkweave.operators.degrees import distinct_edges
 from linkweave.session import cut_lineage
 
+#: Numbers of starts to try in turn before all vertices are starts.
+HUBS = (1, 32, 1024)
+
 
 def _vertices(edges: DataFrame) -> DataFrame:
     return (
@@ -86,86 +92,105 @@ def _least_labels(parts: list[DataFrame]) -> DataFrame:
     return cut_lineage(every.groupBy("id").agg(F.min("label").alias("label")))
 
 
-def _propagate_min(vertices: DataFrame, arcs: StoredArcs) -> DataFrame:
-    """``(id, label)``: the smallest id that reaches each vertex along ``arcs``, itself included.
+def _propagate_min(starts: DataFrame, arcs: StoredArcs, everywhere: bool) -> DataFrame:
+    """``(id, label)``: the smallest id of ``starts`` that reaches each vertex along ``arcs``, if one does.
 
-    A vertex starts with its own id as label. Each step offers the labels that changed in
-    the last one along their arcs, and stores the labels that an offer improves, and only those.
-    Changes are merged into one label per vertex now and then, so that a step reads few parts.
+    A start has its own id as label. Each step offers the labels that changed in the last one
+    along their arcs, and stores the labels that an offer improves, and only those. Changes are
+    merged into one label per vertex now and then, so that a step reads few parts. ``everywhere``
+    says that every vertex that counts is a start; then no step has to read their own ids.
     """
-    own = vertices.select("id", F.col("id").alias("label"))
-    frontier, known = own, []
+    own = starts.select("id", F.col("id").alias("label"))
+    frontier, known = own, [] if everywhere else [own]
     while True:
-        offers = follow(frontier, arcs, "id").where(F.col("label") < F.col("dst"))
-        both = offers.select(F.col("dst").alias("id"), F.col("label").alias("offer"), F.lit(None).cast("long").alias("label"))
+        offers = follow(frontier, arcs, "id").select(F.col("dst").alias("id"), F.col("label").alias("offer"))
+        if everywhere:
+            offers = offers.where(F.col("offer") < F.col("id"))
+        both = offers.withColumn("label", F.lit(None).cast("long"))
         for change in known:
             both = both.unionByName(change.select("id", F.lit(None).cast("long").alias("offer"), "label"))
         best = both.groupBy("id").agg(F.min("offer").alias("offer"), F.min("label").alias("label"))
-        # A vertex without an earlier change still has its own id, which every offer improves.
-        better = best.where(F.col("offer") < F.coalesce("label", "id")).select("id", F.col("offer").alias("label"))
-        frontier = cut_lineage(better)
+        better = best.where("label is null or offer < label")
+        frontier = cut_lineage(better.select("id", F.col("offer").alias("label")))
         if frontier.isEmpty():
-            return _least_labels([own, *known])
+            return _least_labels([own, *known] if everywhere else known)
         known = [*known, frontier] if len(known) < 3 else [_least_labels([*known, frontier])]
 
 
+def _live(out: StoredArcs, into: StoredArcs) -> tuple[DataFrame, DataFrame]:
+    """Every end of an arc, and those with an arc out and one in, with the lesser number as ``arcs``.
+
+    A vertex with no arc in or no arc out is a component by itself.
+    """
+    outs = out.table.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("outs"))
+    ins = into.table.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("ins"))
+    ends = cut_lineage(outs.join(ins, "id", "full"))
+    return ends.select("id"), ends.where("outs > 0 and ins > 0").select("id", F.least("outs", "ins").alias("arcs"))
+
+
+def _labels(live: DataFrame, starts: DataFrame, out: StoredArcs, into: StoredArcs, everywhere: bool) -> DataFrame:
+    """``(id, fw, bw)``: the smallest start that reaches a vertex, and the smallest that it reaches."""
+    forward = _propagate_min(starts, out, everywhere).withColumnRenamed("label", "fw")
+    backward = _propagate_min(starts, into, everywhere).withColumnRenamed("label", "bw")
+    return cut_lineage(live.select("id").join(forward, "id", "left").join(backward, "id", "left"))
+
+
+def _first_labels(live: DataFrame, out: StoredArcs, into: StoredArcs) -> DataFrame:
+    """Labels from the vertices with the most arcs, from as few as it takes to label half of all."""
+    total = live.count()
+    for hubs in HUBS:
+        starts = cut_lineage(live.orderBy(F.desc("arcs"), "id").limit(hubs))
+        labels = _labels(live, starts, out, into, everywhere=False)
+        if 2 * labels.where("fw is not null or bw is not null").count() >= total:
+            return labels
+    return _labels(live, live, out, into, everywhere=True)
+
+
+def _arcs_left(out: StoredArcs, labels: DataFrame) -> DataFrame:
+    """The arcs between different vertices of ``labels`` that have the same two labels."""
+    src = labels.select("id", F.col("fw").alias("s1"), F.col("bw").alias("s2"))
+    dst = labels.select(F.col("id").alias("dst"), F.col("fw").alias("d1"), F.col("bw").alias("d2"))
+    return (
+        follow(src, out, "id")
+        .where(F.col("src") != F.col("dst"))
+        .select("src", "dst", "s1", "s2")
+        .join(dst, "dst")
+        .where(F.col("s1").eqNullSafe(F.col("d1")) & F.col("s2").eqNullSafe(F.col("d2")))
+        .select("src", "dst")
+    )
+
+
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """``(page_id, component)``: vertices that reach each other share the smallest id among them."""
-    arcs = cut_lineage(
-        distinct_edges(edges.where(F.col("from_id") != F.col("to_id"))).select(
-            F.col("from_id").alias("src"), F.col("to_id").alias("dst")
-        )
-    )
-    live = cut_lineage(_vertices(edges).select("id", F.lit(0).cast("long").alias("g1"), F.lit(0).cast("long").alias("g2")))
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = []
-    while not live.isEmpty():
-        # Trim: a vertex with no arc in or no arc out is a component by itself.
-        has_out = arcs.select(F.col("src").alias("id")).distinct()
-        has_in = arcs.select(F.col("dst").alias("id")).distinct()
-        kept = live.join(has_out, "id", "left_semi").join(has_in, "id", "left_semi")
-        found.append(
-            live.join(kept.select("id"), "id", "left_anti").select(
-                F.col("id").alias("page_id"), F.col("id").alias("component")
-            )
-        )
-        live = cut_lineage(kept)
-        arcs = cut_lineage(
-            arcs.join(live.select(F.col("id").alias("src")), "src", "left_semi").join(
-                live.select(F.col("id").alias("dst")), "dst", "left_semi"
-            )
-        )
-        if live.isEmpty():
-            break
+    pairs = cut_lineage(distinct_edges(edges).select(F.col("from_id").alias("src"), F.col("to_id").alias("dst")))
+    arcs, vertices, found = pairs, None, []
+    while vertices is None or not arcs.isEmpty():
         back = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         # Each direction's arcs are stored for the round (bucketed by source, hot
-        # sources spread), so propagation steps shuffle only the changed labels.
-        with stored_arcs(arcs, "scc_forward", n, distinct=False) as fwd_arcs:
-            forward = _propagate_min(live, fwd_arcs).withColumnRenamed("label", "fw")
-        with stored_arcs(back, "scc_backward", n, distinct=False) as bwd_arcs:
-            backward = _propagate_min(live, bwd_arcs).withColumnRenamed("label", "bw")
-        labels = cut_lineage(forward.join(backward, "id"))
-        done = labels.where(F.col("fw") == F.col("bw")).select(
-            F.col("id").alias("page_id"), F.col("fw").alias("component")
-        )
-        found.append(done)
-        live = cut_lineage(
-            labels.where(F.col("fw") != F.col("bw")).select(
-                "id", F.col("fw").alias("g1"), F.col("bw").alias("g2")
-            )
-        )
-        src = live.select(F.col("id").alias("src"), F.col("g1").alias("s1"), F.col("g2").alias("s2"))
-        dst = live.select(F.col("id").alias("dst"), F.col("g1").alias("d1"), F.col("g2").alias("d2"))
-        arcs = cut_lineage(
-            arcs.join(src, "src")
-            .join(dst, "dst")
-            .where((F.col("s1") == F.col("d1")) & (F.col("s2") == F.col("d2")))
-            .select("src", "dst")
-        )
-    out = found[0]
+        # sources spread), so propagation steps shuffle only the labels.
+        with (
+            stored_arcs(arcs, "scc_forward", n, distinct=False) as out,
+            stored_arcs(back, "scc_backward", n, distinct=False) as into,
+        ):
+            ends, live = _live(out, into)
+            if vertices is None:
+                vertices, labels = ends, _first_labels(live, out, into)
+            else:
+                labels = _labels(live, live, out, into, everywhere=True)
+            found.append(labels.where("fw = bw").select("id", "fw"))
+            arcs = cut_lineage(_arcs_left(out, labels.where("not fw <=> bw or fw is null")))
+    members = found[0]
     for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+        members = members.unionByName(part)
+    # A hub need not have the smallest id of its component.
+    least = members.groupBy("fw").agg(F.min("id").alias("component"))
+    no_id = pairs.where("src is null or dst is null").select(F.lit(None).cast("long").alias("id")).limit(1)
+    return (
+        vertices.unionByName(no_id)
+        .join(skew.lookup_join(members, least, "fw"), "id", "left")
+        .select(F.col("id").alias("page_id"), F.coalesce("component", "id").alias("component"))
+    )
 
 
 # Reference SQL (DuckDB) over views named page, redirect and pagelinks: weak

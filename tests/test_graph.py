@@ -85,6 +85,29 @@ def test_components_on_chain_and_cycles(spark):
     assert weak == graphref.weak_components(arcs)
 
 
+def test_strong_components_label_each_page_once(spark, monkeypatch):
+    # Made-up arcs for the test: one component, in which the smallest id that reaches a page
+    # within some steps halves with every further step.
+    arcs = [((2 * i + bit) % 256, i) for i in range(256) for bit in (0, 1)]
+    sent = []
+    follow = components.follow
+    monkeypatch.setattr(components, "follow", lambda rows, *a: sent.append(rows.count()) or follow(rows, *a))
+    edges = spark.createDataFrame(arcs, "to_id long, from_id long")
+    got = {r.page_id: r.component for r in components.strongly_connected_components(edges).collect()}
+    assert got == dict.fromkeys(range(256), 0)
+    assert sum(sent) <= 2 * 256
+
+
+@pytest.mark.parametrize("pairs", [40, 2000])
+def test_strong_components_of_many_small_parts(spark, pairs):
+    # Made-up arcs for the test: pairs of pages that link to each other, and an id that is missing.
+    arcs = [(i ^ 1, i) for i in range(2 * pairs)] + [(None, 0), (9999, None)]
+    edges = spark.createDataFrame(arcs, "to_id long, from_id long")
+    got = components.strongly_connected_components(edges).collect()
+    want = [(i, i & ~1) for i in range(2 * pairs)] + [(9999, 9999), (None, None)]
+    assert_same_bag(got, want)
+
+
 def _page_row(i, title, flag):
     return (i, 0, title, "", flag, 0, 0.5, "20190101000000", None, 1, 1, "wikitext", None)
 
