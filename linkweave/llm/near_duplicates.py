@@ -43,6 +43,7 @@ PER_SIDE = 10  # keys in each of the two collections
 HASHES = 3  # minhashes in a key
 PERCENT = 80
 BLOCK_BYTES = 4_000_000
+KEYS_AT_ONCE = 500_000  # table keys that a task makes, about 50 MB while it groups them
 
 
 def shingle_sets(texts: list[bytes], hashes: WordHashes, width: int = 2) -> list[np.ndarray]:
@@ -90,8 +91,13 @@ def _start_signatures():
     return signatures
 
 
-def _table_keys(vertices: DataFrame) -> DataFrame:
-    """``(key, id)`` for every pair of keys of the two collections."""
+def _table_keys(vertices: DataFrame, most: int) -> DataFrame:
+    """``(key, id)`` for every pair of keys of the two collections.
+
+    A vertex takes little room and its table keys take a lot, so the vertices, ``most`` of them
+    at most, are dealt out by the number of their table keys first.
+    """
+    tasks = max(1, -(-most * PER_SIDE**2 // KEYS_AT_ONCE))
     tables = F.flatten(
         F.transform(
             F.slice("keys", 1, PER_SIDE),
@@ -100,7 +106,7 @@ def _table_keys(vertices: DataFrame) -> DataFrame:
             ),
         )
     )
-    return vertices.select(F.explode(tables).alias("key"), "id")
+    return vertices.repartition(tasks, "id").select(F.explode(tables).alias("key"), "id")
 
 
 def _first_pairs(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -237,9 +243,9 @@ def _remaining_links(near: DataFrame, texts: DataFrame) -> DataFrame:
     return cut_lineage(ordered.mapInArrow(_search_blocks, "a long, b long, linked boolean"))
 
 
-def _links(vertices: DataFrame, docs: DataFrame) -> DataFrame:
+def _links(vertices: DataFrame, most: int, docs: DataFrame) -> DataFrame:
     """Confirmed links ``(a, b)`` that join up every group of near copies."""
-    members, pairs = _first_pairs(_table_keys(vertices))
+    members, pairs = _first_pairs(_table_keys(vertices, most))
     ids = members.select("id").distinct()
     texts = cut_lineage(
         docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates()
@@ -268,7 +274,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         .where(F.col("doc_id") != F.col("id"))
         .select(F.col("id").alias("to_id"), F.col("doc_id").alias("from_id"))
     )
-    links = _links(vertices.select("id", "keys"), own).toDF("to_id", "from_id")
+    links = _links(vertices.select("id", "keys"), signed.count(), own).toDF("to_id", "from_id")
     groups = weakly_connected_components(links.unionByName(copies)).toDF("doc_id", "component")
     component = F.coalesce("component", "doc_id")
     return signed.join(groups, "doc_id", "left").select(

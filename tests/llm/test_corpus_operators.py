@@ -109,6 +109,15 @@ def test_no_task_takes_all_searchers_of_a_large_group(spark, monkeypatch):
     assert len(tiles) == 15 * 10 and max(len(m) + len(a) for m, a in tiles.values()) < 90
 
 
+def test_no_task_makes_the_table_keys_of_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "KEYS_AT_ONCE", 5000)
+    sides = F.transform(F.sequence(F.lit(1), F.lit(2 * near_duplicates.PER_SIDE)), lambda i: F.xxhash64("id", i))
+    vertices = spark.range(0, 1000, 1, 1).select("id", sides.alias("keys"))
+    keyed = near_duplicates._table_keys(vertices, 1000).groupBy(F.spark_partition_id()).count()
+    made = [r["count"] for r in keyed.collect()]
+    assert sum(made) == 1000 * near_duplicates.PER_SIDE**2 and max(made) < 2 * 5000
+
+
 def test_one_row_of_a_repeated_document_stays(spark):
     rows = [(1, "b one two"), (1, "a three four"), (1, "b one two"), (2, "c five six"), (None, "d"), (None, "d"), (3, None), (3, None)]
     left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
